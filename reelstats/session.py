@@ -41,7 +41,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/reelstats-{_RUN}/{name}-{uuid.uuid4().hex[:8]}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as parquet in the shared folder and read it back.
 
     This cuts the lineage (later stages scan the written files instead of re-running the
@@ -49,8 +49,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    read = spark.read.parquet(path)
+    return read.select(*df.columns) if partition_by else read
 
 
 def estimated_bytes(df: DataFrame, rows: int) -> int:
