@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 YEAR_PATTERN = r"\((\d{4})\)"
 # Genre names are separated by a pipe.
 GENRE_SEPARATOR = r"\|"
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

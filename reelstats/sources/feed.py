@@ -17,7 +17,7 @@ from reelstats.functions.text import DIGITS, positive_id, strip_one_trailing_cr
 # Latest accepted rating time, 2100-01-01 00:00:00 UTC in epoch seconds.
 MAX_TS = 4102444800
 # A rating is written as a plain decimal number, e.g. "4", "3.5" or "4.0".
-RATING_PATTERN = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+RATING_PATTERN = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 KEY = ["user_id", "movie_id", "ts"]
 
 # Reasons, in the order the checks are made.
