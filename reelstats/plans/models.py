@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats.functions.numeric import round_doubles
+from reelstats.operators import bootstrap as bs
 from reelstats.operators import effects as fx
 from reelstats.operators import regression as rg
 from reelstats.operators.enrich import enrich
@@ -355,3 +356,24 @@ def loess_new_ratings_rmse(spark: SparkSession, folder: str) -> DataFrame:
     scored = curve.predict(known_new_rows(spark, folder))
     err = F.pow(F.col("rating") - F.col("prediction"), 2)
     return round_doubles(scored.agg(F.sqrt(F.avg(err)).alias("rmse"), F.count(F.lit(1)).alias("n")))
+
+
+def bootstrap_metrics(spark: SparkSession, folder: str, resamples: int = bs.RESAMPLES) -> DataFrame:
+    """Out-of-bag RMSE, R squared and MAE (mean and sd over Poisson bootstrap resamples) of the
+    linear id model and the local regression on movie id, both on the training split."""
+    train = model_splits(spark, folder).train.select("user_id", "movie_id", "ts", "rating")
+    xs = ["movie_id", "user_id"]
+    moments = train.agg(*[F.avg(x).alias(x) for x in xs], F.min("movie_id").alias("lo"), F.max("movie_id").alias("hi"))
+    m = moments.collect()[0]
+    centre = {x: float(m[x]) for x in xs}
+    expanded = bs.with_resamples(train, ["user_id", "movie_id", "ts"], resamples)
+
+    fits = bs.linear_fits(expanded, "rating", xs, centre)
+    linear = expanded.where(F.col("w") == 0).withColumn("_p", bs.linear_oob_predictions(expanded, xs, centre, fits))
+    local = bs.local_oob_predictions(
+        expanded, "movie_id", "rating", LOESS_SPAN, LOESS_DEGREE, float(m["lo"]), float(m["hi"]), rg.DEFAULT_POINTS
+    )
+    out = bs.summarise(bs.oob_metrics(linear, "rating"), "linear").unionByName(
+        bs.summarise(bs.oob_metrics(local, "rating"), "local")
+    )
+    return round_doubles(out)

@@ -17,6 +17,7 @@ from reelstats.operators import profile as prof
 from reelstats.operators.enrich import ENRICHED_COLUMNS, explode_genres, rating_calendar as calendar_of
 from reelstats.operators.enrich import repeated_ratings as repeats_of
 from reelstats.operators.ranking import order_categories, top_n_with_ties
+from reelstats.operators.smoothing import smooth_series
 from reelstats.plans.common import enriched_ratings, parsed_movies, rated, unique_ratings
 
 # Columns of the correlation matrix: ids, rating, time and the derived year and calendar parts.
@@ -234,3 +235,33 @@ def order_genres_by_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Single genres numbered by ascending mean rating, for display."""
     means = _genres(spark, folder).groupBy("genre").agg(F.avg("rating").alias("mean_rating"))
     return round_doubles(order_categories(means, "genre", "mean_rating"))
+
+
+# Series of the smoothed trends: name and the column giving x (weeks as days since 1970).
+TREND_SERIES = ["week", "movie_year", "rating_year", "rating_month", "rating_day"]
+
+
+def trend_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating per week, release year, rating year, month and weekday: ``series, x, y``.
+
+    One scan and one shuffle: a grouping-sets aggregate over the five keys. Null keys are
+    left out.
+    """
+    wide = rated(spark, folder).withColumn("week", F.unix_date(nearest_sunday("ts")))
+    grouped = wide.groupingSets([[k] for k in TREND_SERIES], *TREND_SERIES).agg(
+        F.avg("rating").alias("y"), F.grouping_id().alias("_g")
+    )
+    n = len(TREND_SERIES)
+    series = F.lit(None).cast("string")
+    x = F.lit(None).cast("double")
+    for i, key in enumerate(TREND_SERIES):
+        # grouping_id has a 0 bit for each key in the set; key i is bit n-1-i.
+        gid = (1 << n) - 1 - (1 << (n - 1 - i))
+        series = F.when(F.col("_g") == gid, F.lit(key)).otherwise(series)
+        x = F.when(F.col("_g") == gid, F.col(key).cast("double")).otherwise(x)
+    return grouped.select(series.alias("series"), x.alias("x"), "y").where(F.col("x").isNotNull())
+
+
+def smooth_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Local quadratic fit (span 0.75) with a 95% band through each of the five mean-rating series."""
+    return round_doubles(smooth_series(trend_points(spark, folder)))
