@@ -19,6 +19,7 @@ from reelstats.operators.enrich import repeated_ratings as repeats_of
 from reelstats.operators.ranking import order_categories, top_n_with_ties
 from reelstats.operators.smoothing import smooth_series
 from reelstats.plans.common import enriched_ratings, parsed_movies, rated, unique_ratings
+from reelstats.session import materialize
 
 # Columns of the correlation matrix: ids, rating, time and the derived year and calendar parts.
 CORRELATION_COLUMNS = [
@@ -265,3 +266,56 @@ def trend_points(spark: SparkSession, folder: str) -> DataFrame:
 def smooth_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Local quadratic fit (span 0.75) with a 95% band through each of the five mean-rating series."""
     return round_doubles(smooth_series(trend_points(spark, folder)))
+
+
+def profile_analyses(wide: DataFrame) -> dict[str, DataFrame]:
+    """Every analysis of the exploratory profile, over one wide table without null ratings."""
+    genres = explode_genres(wide)
+    titles = wide.groupBy("title").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"))
+    eligible = titles.where(F.col("n") >= MIN_SUPPORT)
+    genre_n = genres.groupBy("genre").agg(F.count(F.lit(1)).alias("n"))
+    genre_mean = genres.groupBy("genre").agg(F.avg("rating").alias("mean_rating"))
+    out = {
+        "table_shape": prof.table_shape(wide),
+        "summary_table": prof.summary_table(wide.select(*ENRICHED_COLUMNS)),
+        "distinct_counts": prof.distinct_counts(wide),
+        "rating_mean_sd": prof.mean_sd(wide),
+        "rating_year_range": prof.year_range(wide),
+        "rating_distribution": prof.value_shares(wide, "rating"),
+        "movies_rated_once": prof.keys_seen_once(wide, "movie_id"),
+        "hist_rating_year": prof.histogram(wide, "rating_year"),
+        "hist_movie_year": prof.histogram(wide, "movie_year"),
+        "hist_movie_id": prof.histogram(wide, "movie_id", fill_gaps=False),
+        "hist_user_id": prof.histogram(wide, "user_id", fill_gaps=False),
+        "genre_counts": genre_n,
+        "genre_rating_distribution": genres.groupBy("genre", "rating").agg(F.count(F.lit(1)).alias("n")),
+        "weekly_mean_rating": wide.groupBy(nearest_sunday("ts").alias("week")).agg(
+            F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating")
+        ),
+        "correlation_matrix": prof.correlation_matrix(wide, CORRELATION_COLUMNS),
+        "stats_by_genre": prof.group_stats(genres, "genre"),
+        "top_most_rated": top_n_with_ties(titles.select("title", "n"), 20, "n"),
+        "top_best_rated": top_n_with_ties(eligible, 10, "mean_rating"),
+        "top_worst_rated": top_n_with_ties(eligible, 10, "mean_rating", descending=False),
+        "order_genres_by_count": order_categories(genre_n, "genre", "n"),
+        "order_genres_by_mean": order_categories(genre_mean, "genre", "mean_rating"),
+    }
+    for key in ["movie_id", "user_id", "movie_year", "rating_year", "rating_month", "rating_day"]:
+        name = "stats_by_" + {"movie_id": "movie", "user_id": "user"}.get(key, key)
+        out[name] = prof.group_stats(wide, key)
+    return {k: round_doubles(v) for k, v in out.items()}
+
+
+def profile_dev_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole profile over the development split, writing each result to the shared folder.
+
+    Returns one row per analysis: its name, its row count and where it was written.
+    """
+    from reelstats.plans.splits import model_splits
+
+    dev = model_splits(spark, folder).dev
+    written = []
+    for name, df in profile_analyses(dev).items():
+        table = materialize(df, f"profile-{name}")
+        written.append((name, table.count(), table.inputFiles()[0].rsplit("/", 1)[0] if table.inputFiles() else ""))
+    return spark.createDataFrame(written, "analysis string, n_rows bigint, path string")
