@@ -74,3 +74,25 @@ def test_catalogue(spark):
         4: ("Stray Field (1999)", "Action::extra"),
         5: ("Space Before (1998)", "drama"),
     }
+
+
+def test_archive_members_by_name(spark, tmp_path):
+    import zipfile
+
+    from reelstats.sources.archives import archive_lines
+
+    # Made-up archive contents for the test.
+    with zipfile.ZipFile(tmp_path / "a.zip", "w") as z:
+        z.writestr("set/ratings.dat", "1::2::3::4\n5::6::7::8\r\n")
+        z.writestr("set/movies.dat", "1::X (1999)::Drama")
+        z.writestr("set/readme.txt", "ignored")
+    with zipfile.ZipFile(tmp_path / "b.zip", "w") as z:
+        z.writestr("other/ratings.dat", "9::9::9::9\n")
+    got = {(r.archive.rsplit("/", 1)[-1], r.member, r.line_no, r.line) for r in
+           archive_lines(spark, str(tmp_path), ("ratings.dat", "movies.dat"), batch_lines=1).collect()}
+    assert got == {
+        ("a.zip", "set/ratings.dat", 1, "1::2::3::4"),
+        ("a.zip", "set/ratings.dat", 2, "5::6::7::8\r"),
+        ("a.zip", "set/movies.dat", 1, "1::X (1999)::Drama"),
+        ("b.zip", "other/ratings.dat", 1, "9::9::9::9"),
+    }
