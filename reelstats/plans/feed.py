@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelstats import tables
 from reelstats.operators import feed_merge
 from reelstats.plans.common import new_feed_ratings, parsed_feed, valid_feed
+from reelstats.session import materialize, scratch_path
 from reelstats.sources.feed import rejected_feed_lines
 
 
@@ -42,6 +43,13 @@ def anti_join_removed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def merge_new_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """The rating table after upserting the valid feed: one row per rating key."""
-    return feed_merge.merge_ratings(tables.ratings(spark, folder), valid_feed(spark, folder))
+def merge_new_ratings(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
+    """Upsert the valid feed into the rating table; one row per rating key.
+
+    The quarantine of invalid lines is written first; the merged table is then written as a
+    new committed version under ``table_root`` (a new folder in the shared checkpoint folder
+    when not given) and read back.
+    """
+    materialize(rejected_feed_lines(parsed_feed(spark, folder)), "quarantine")
+    root = table_root or scratch_path(spark, "rating-table")
+    return feed_merge.write_merged(tables.ratings(spark, folder), valid_feed(spark, folder), root)

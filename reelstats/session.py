@@ -108,3 +108,23 @@ def ship_package(spark: SparkSession) -> None:
                     archive.write(full, os.path.relpath(full, parent))
     sc.addPyFile(path)
     _SHIPPED.add(id(sc))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (none when it does not exist)."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(p)]

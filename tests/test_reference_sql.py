@@ -65,3 +65,17 @@ def test_matches_sql(spark, scale, case):
     got = spark_rows(plan(spark, folder))
     want = duck_rows(duck(folder), query)
     assert got == want, diff(got, want)
+
+
+def test_merge_is_versioned_and_idempotent(spark, tmp_path):
+    from reelstats.operators.feed_merge import committed_versions, read_current
+    from reelstats.plans.feed import merge_new_ratings
+
+    folder = data_folder("odd")
+    root = "file:" + str(tmp_path / "ratings")
+    first = spark_rows(merge_new_ratings(spark, folder, root))
+    assert first == duck_rows(duck(folder), sql.MERGED_RATINGS_SQL)
+    again = spark_rows(merge_new_ratings(spark, folder, root))
+    assert again == first
+    assert committed_versions(spark, root) == [1, 2]
+    assert spark_rows(read_current(spark, root)) == first
