@@ -281,3 +281,122 @@ SELECT c.col_a, c.col_b, c.corr FROM (SELECT unnest(cells) AS c FROM m)"""
 
 
 CORRELATIONS_SQL = _correlations()
+
+
+# Stratified draws and splits. A row's place in the draw of seed s is md5('s:user:movie:ts');
+# each stratum holds out its ceil(0.1 n) rows with the lowest hash.
+
+
+def _strata(source: str, name: str) -> str:
+    """CTEs ``{name}_breaks`` (i, v) and ``{name}_rows`` (the rows of ``source`` with ``stratum``)."""
+    return f"""{name}_q AS (
+  SELECT min(rating) AS lo, quantile_cont(rating, 0.25) AS q1, quantile_cont(rating, 0.5) AS q2,
+         quantile_cont(rating, 0.75) AS q3, max(rating) AS hi FROM {source}
+),
+{name}_b AS (SELECT DISTINCT unnest([lo, q1, q2, q3, hi]) AS v FROM {name}_q),
+{name}_breaks AS (SELECT v, row_number() OVER (ORDER BY v) AS i FROM {name}_b),
+{name}_rows AS (
+  SELECT s.*, 1 + (SELECT count(*) FROM {name}_breaks b
+                   WHERE b.i > 1 AND b.i < (SELECT max(i) FROM {name}_breaks) AND s.rating > b.v) AS stratum
+  FROM {source} s
+)"""
+
+
+def _draw(source: str, name: str, seed: int) -> str:
+    """CTE ``{name}`` over ``source`` with ``stratum`` and ``drawn``."""
+    return f"""{_strata(source, name + "_s")},
+{name}_h AS (
+  SELECT *, md5('{seed}:' || user_id || ':' || movie_id || ':' || ts) AS h FROM {name}_s_rows
+),
+{name} AS (
+  SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY h) <= ceil(0.1 * count(*) OVER (PARTITION BY stratum))
+         AS drawn
+  FROM {name}_h
+)"""
+
+
+UNIQUE_RATED = "unique_rated AS (SELECT DISTINCT user_id, movie_id, rating, ts FROM ratings WHERE rating IS NOT NULL)"
+
+RATING_STRATA_SQL = f"""WITH {UNIQUE_RATED},
+{_strata("unique_rated", "st")},
+counts AS (SELECT stratum, count(*) AS n FROM st_rows GROUP BY stratum),
+bounds AS (
+  SELECT CAST(a.i AS INTEGER) AS stratum, a.v AS lower, c.v AS upper FROM st_breaks a JOIN st_breaks c ON c.i = a.i + 1
+  UNION ALL
+  SELECT 1, v, v FROM st_breaks WHERE (SELECT count(*) FROM st_breaks) = 1
+)
+SELECT b.stratum, b.lower, b.upper, CAST(coalesce(c.n, 0) AS BIGINT) AS n_rows,
+       CAST(ceil(0.1 * coalesce(c.n, 0)) AS BIGINT) AS draw
+FROM bounds b LEFT JOIN counts c USING (stratum)"""
+
+STRATIFIED_SPLIT_SQL = f"""WITH {UNIQUE_RATED},
+{_draw("unique_rated", "d", 1)}
+SELECT user_id, movie_id, ts, drawn AS held_out FROM d"""
+
+_HOLDOUT = f"""{UNIQUE_RATED},
+{_draw("unique_rated", "d1", 1)},
+h1 AS (
+  SELECT d1.*, CASE WHEN drawn
+      AND user_id IN (SELECT user_id FROM d1 WHERE NOT drawn)
+      AND movie_id IN (SELECT movie_id FROM d1 WHERE NOT drawn) THEN 'validation' ELSE 'dev' END AS split
+  FROM d1
+),
+dev AS (SELECT user_id, movie_id, rating, ts FROM h1 WHERE split = 'dev'),
+{_draw("dev", "d2", 2)},
+h2 AS (
+  SELECT d2.*, CASE WHEN NOT drawn THEN 'train'
+      WHEN user_id IN (SELECT user_id FROM d2 WHERE NOT drawn)
+       AND movie_id IN (SELECT movie_id FROM d2 WHERE NOT drawn) THEN 'test' END AS split
+  FROM d2
+)"""
+
+HOLDOUT_SPLIT_SQL = f"WITH {_HOLDOUT} SELECT user_id, movie_id, ts, split FROM h1"
+
+TRAIN_TEST_SPLIT_SQL = f"WITH {_HOLDOUT} SELECT user_id, movie_id, ts, split FROM h2 WHERE split IS NOT NULL"
+
+# Sequential effects over the wide table without null ratings. Null key values match null.
+
+_EFFECT_KEYS = [("movie", "movie_id"), ("user", "user_id"), ("genres", "genres"),
+                ("movie_year", "movie_year"), ("rating_year", "rating_year")]
+
+
+def _effects(keys: list[tuple[str, str]], lam: float, rules: dict[str, str]) -> str:
+    """CTEs ``eff_<key>`` (k, n, b) fitted in order, over ``e`` with mu."""
+    parts = ["mu AS (SELECT avg(rating) AS mu FROM e)"]
+    earlier: list[tuple[str, str]] = []
+    for name, col in keys:
+        joins = "".join(
+            f" LEFT JOIN eff_{n} ON eff_{n}.k IS NOT DISTINCT FROM e.{c}" for n, c in earlier
+        )
+        resid = "e.rating - (SELECT mu FROM mu)" + "".join(f" - eff_{n}.b" for n, _ in earlier)
+        if rules.get(name, "sum") == "sum":
+            effect = f"sum({resid}) / (count(*) + {lam})"
+        else:
+            effect = f"avg({resid}) / (count(*) + {lam})"
+        parts.append(f"eff_{name} AS (SELECT e.{col} AS k, count(*) AS n, {effect} AS b FROM e{joins} GROUP BY e.{col})")
+        earlier.append((name, col))
+    return ",\n".join(parts)
+
+
+def _effects_long(keys: list[tuple[str, str]]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS key, CAST(k AS VARCHAR) AS value, n, round(b, 6) + 0.0 AS effect FROM eff_{name}"
+        for name, _ in keys
+    )
+
+
+MOVIE_EFFECTS_SQL = f"""WITH {ENRICHED},
+{_effects(_EFFECT_KEYS[:1], 0, {})}
+SELECT k AS movie_id, n, round(b, 6) + 0.0 AS effect_movie, round((SELECT mu FROM mu), 6) AS mu FROM eff_movie"""
+
+USER_AFTER_MOVIE_EFFECTS_SQL = f"""WITH {ENRICHED},
+{_effects(_EFFECT_KEYS[:2], 0, {})}
+SELECT k AS user_id, n, round(b, 6) + 0.0 AS effect_user FROM eff_user"""
+
+FIVE_KEY_EFFECTS_SQL = f"""WITH {ENRICHED},
+{_effects(_EFFECT_KEYS, 0, {})}
+{_effects_long(_EFFECT_KEYS)}"""
+
+REGULARIZED_EFFECTS_SQL = f"""WITH {ENRICHED},
+{_effects(_EFFECT_KEYS, 4.75, {"movie_year": "mean", "rating_year": "mean"})}
+{_effects_long(_EFFECT_KEYS)}"""

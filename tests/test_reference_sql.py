@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelstats.plans import catalogue, feed, profile
+from reelstats.plans import catalogue, feed, models, profile, splits
 from reelstats.plans import reference_sql as sql
 from support import data_folder, diff, duck, duck_rows, spark_rows
 
@@ -54,6 +54,14 @@ CASES = {
     "worst rated titles": (profile.top_worst_rated, sql.WORST_RATED_TITLES_SQL),
     "genres by count": (profile.order_genres_by_count, sql.GENRES_BY_COUNT_SQL),
     "genres by mean": (profile.order_genres_by_mean, sql.GENRES_BY_MEAN_SQL),
+    "rating strata": (splits.rating_strata, sql.RATING_STRATA_SQL),
+    "stratified split": (splits.stratified_split, sql.STRATIFIED_SPLIT_SQL),
+    "holdout split": (splits.holdout_split, sql.HOLDOUT_SPLIT_SQL),
+    "train test split": (splits.train_test_split, sql.TRAIN_TEST_SPLIT_SQL),
+    "movie effects": (models.fit_movie_effects, sql.MOVIE_EFFECTS_SQL),
+    "user effects": (models.fit_user_after_movie_effects, sql.USER_AFTER_MOVIE_EFFECTS_SQL),
+    "five key effects": (models.fit_five_key_effects, sql.FIVE_KEY_EFFECTS_SQL),
+    "regularized effects": (models.fit_regularized_effects, sql.REGULARIZED_EFFECTS_SQL),
 }
 
 
