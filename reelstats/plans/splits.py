@@ -31,8 +31,16 @@ class ModelSplits:
     validation: DataFrame
     train: DataFrame
     test: DataFrame
-    holdout: DataFrame  # every kept row with split 'dev' or 'validation'
-    train_test: DataFrame  # every kept dev row with split 'train' or 'test'
+    holdout: DataFrame  # every row with split 'dev' or 'validation' and the flag 'drawn'
+    train_test: DataFrame  # every dev row with split 'train', 'test' or null (a dropped test candidate)
+
+    def returned_to_dev(self) -> int:
+        """Drawn validation candidates returned to dev because their user or movie was unseen."""
+        return self.holdout.where(F.col("drawn") & (F.col("split") == "dev")).count()
+
+    def dropped_from_test(self) -> int:
+        """Drawn test candidates dropped because their user or movie was unseen in train."""
+        return self.train_test.where(F.col("split").isNull()).count()
 
 
 _SPLITS: dict[tuple, ModelSplits] = {}
@@ -56,11 +64,11 @@ def model_splits(
         return _SPLITS[token]
     wide = written_wide(spark, folder)
     labelled = materialize(sp.holdout(wide, holdout_seed, "return", "validation", "dev"), "holdout", ["split"])
-    dev = labelled.where(F.col("split") == "dev").drop("split")
-    validation = labelled.where(F.col("split") == "validation").drop("split")
-    tt = materialize(sp.holdout(dev, test_seed, "drop", "test", "train"), "train_test", ["split"])
-    train = tt.where(F.col("split") == "train").drop("split")
-    test = tt.where(F.col("split") == "test").drop("split")
+    dev = labelled.where(F.col("split") == "dev").drop("split", "drawn")
+    validation = labelled.where(F.col("split") == "validation").drop("split", "drawn")
+    tt = materialize(sp.holdout(dev, test_seed, "drop", "test", "train", keep_dropped=True), "train_test", ["split"])
+    train = tt.where(F.col("split") == "train").drop("split", "drawn")
+    test = tt.where(F.col("split") == "test").drop("split", "drawn")
     out = ModelSplits(dev, validation, train, test, labelled, tt)
     _SPLITS[token] = out
     return out
@@ -84,11 +92,18 @@ def holdout_split(spark: SparkSession, folder: str, seed: int = HOLDOUT_SEED) ->
 
 def train_test_split(spark: SparkSession, folder: str, seed: int = TEST_SEED) -> DataFrame:
     """Every kept development row labelled 'train' or 'test'; dropped test candidates are absent."""
-    return model_splits(spark, folder, test_seed=seed).train_test.select(*KEY, "split")
-
-
-def holdout_returned_rows(spark: SparkSession, folder: str) -> int:
-    """How many drawn rows returned to the development set."""
-    wide = rated(spark, folder)
-    drawn = sp.stratified_draw(wide, HOLDOUT_SEED).where("held_out").count()
-    return drawn - model_splits(spark, folder).validation.count()
+    return model_splits(spark, folder, test_seed=seed).train_test.where(F.col("split").isNotNull()).select(*KEY, "split")
+
+
+def split_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per side of both splits, with the drawn rows returned to dev and dropped from test."""
+    s = model_splits(spark, folder)
+    rows = [
+        ("dev", s.dev.count()),
+        ("validation", s.validation.count()),
+        ("returned_to_dev", s.returned_to_dev()),
+        ("train", s.train.count()),
+        ("test", s.test.count()),
+        ("dropped_from_test", s.dropped_from_test()),
+    ]
+    return spark.createDataFrame(rows, "part string, n_rows bigint")
