@@ -24,6 +24,7 @@ from reelstats.operators import effects as fx
 from reelstats.operators import regression as rg
 from reelstats.operators.enrich import enrich
 from reelstats.operators.profile import value_summary
+from reelstats.operators.smoothing import curves_by_group
 from reelstats.plans.common import new_feed_ratings, parsed_movies
 from reelstats.plans.splits import model_splits, written_wide
 from reelstats.session import materialize
@@ -36,6 +37,8 @@ LAMBDA_GRID = tuple(1 + 0.25 * i for i in range(21))
 # Local regression of rating on movie id: span and degree.
 LOESS_SPAN = 0.5
 LOESS_DEGREE = 1
+# A local fit over at most this many distinct x values runs in one task.
+ONE_TASK_POINTS = 200_000
 
 # Keys of the sixteen additive models, in fitting order.
 ADDITIVE_MODELS: dict[int, tuple[str, ...]] = {
@@ -83,8 +86,24 @@ def method_name(model_id: int) -> str:
     }[model_id]
 
 
+# Fitted models, kept per input DataFrame for the session: the queries of one setting share
+# their fits. Each entry holds its inputs too, so their ids stay unique while it lives.
+_FITS: dict[tuple, tuple] = {}
+
+
+def _memo(inputs: tuple, extra: tuple, make):
+    key = tuple(id(x) for x in inputs) + extra
+    if key not in _FITS:
+        _FITS[key] = (inputs, make())
+    return _FITS[key][1]
+
+
 def fit_additive_family(train: DataFrame, mu: float | None = None) -> dict[int, fx.AdditiveModel]:
     """Fit the sixteen additive models, each extending the model of its key prefix."""
+    return _memo((train,), ("family", mu), lambda: _fit_additive_family(train, mu))
+
+
+def _fit_additive_family(train: DataFrame, mu: float | None = None) -> dict[int, fx.AdditiveModel]:
     mu = fx.training_mean(train) if mu is None else mu
     by_prefix: dict[tuple[str, ...], fx.AdditiveModel] = {(): fx.AdditiveModel(mu, (0.0,))}
     out = {}
@@ -99,11 +118,17 @@ def fit_additive_family(train: DataFrame, mu: float | None = None) -> dict[int,
 
 def fit_regularized(train: DataFrame, lambdas=(FINAL_LAMBDA,), mu: float | None = None) -> fx.AdditiveModel:
     """The five-key model with the per-key shrink rules, for one or more lambdas."""
-    return fx.fit_effects(train, fx.FIVE_KEYS, lambdas, fx.REGULARIZED_RULES, mu)
+    lambdas = tuple(float(x) for x in lambdas)
+    return _memo((train,), ("regularized", lambdas, mu),
+                 lambda: fx.fit_effects(train, fx.FIVE_KEYS, lambdas, fx.REGULARIZED_RULES, mu))
 
 
 def sweep(train: DataFrame, scored: DataFrame, lambdas=LAMBDA_GRID) -> list[tuple[float, float | None]]:
     """RMSE on ``scored`` of the regularized model for every lambda, fitted together."""
+    return _memo((train, scored), ("sweep", tuple(lambdas)), lambda: _sweep(train, scored, lambdas))
+
+
+def _sweep(train: DataFrame, scored: DataFrame, lambdas=LAMBDA_GRID) -> list[tuple[float, float | None]]:
     model = fit_regularized(train, lambdas)
     predicted = model.predict(scored)
     names = [f"p{j}" for j in range(len(lambdas))]
@@ -120,19 +145,33 @@ def best_of_sweep(curve: list[tuple[float, float | None]]) -> tuple[float, float
 
 def fit_glm(train: DataFrame) -> dict[str, float]:
     """Least squares of rating on movie_id and user_id as plain numbers, with an intercept."""
-    return rg.least_squares(train, "rating", ["movie_id", "user_id"])
+    return _memo((train,), ("glm",), lambda: rg.least_squares(train, "rating", ["movie_id", "user_id"]))
+
+
+def local_curve(train: DataFrame) -> "LocalCurve":
+    """The local regression of rating on movie id, fitted once per training table."""
+    return _memo((train,), ("loess",), lambda: LocalCurve(train))
 
 
 class LocalCurve:
-    """A local regression of rating on movie id, evaluated at evenly spaced points."""
+    """A local regression of rating on movie id, evaluated at evenly spaced points.
+
+    The rows reduce to one weighted point per distinct movie id. When there are at most
+    ``ONE_TASK_POINTS`` of them (the catalogue bounds them), the curve is fitted in one pandas
+    task; beyond that, by the distributed plan of ``operators.regression.local_fit``.
+    """
 
     def __init__(self, train: DataFrame, span: float = LOESS_SPAN, degree: int = LOESS_DEGREE,
                  count: int = rg.DEFAULT_POINTS):
         points = materialize(rg.reduce_points(train, "movie_id", "rating"), "loess-points")
-        bounds = points.agg(F.min("x"), F.max("x")).collect()[0]
+        bounds = points.agg(F.min("x"), F.max("x"), F.count(F.lit(1))).collect()[0]
         self.lo, self.hi, self.count = bounds[0], bounds[1], count
-        at = rg.even_points(self.lo, self.hi, count)
-        self.curve = materialize(rg.local_fit(points, at, span, degree), "loess-curve")
+        if bounds[2] <= ONE_TASK_POINTS:
+            grouped = points.withColumn("replicate", F.lit(0))
+            curve = curves_by_group(grouped, span, degree, float(self.lo), float(self.hi), count).drop("replicate")
+        else:
+            curve = rg.local_fit(points, rg.even_points(self.lo, self.hi, count), span, degree)
+        self.curve = materialize(curve.select("point", "x", "fit"), "loess-curve")
 
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         return rg.interpolate(df, "movie_id", self.curve, self.lo, self.hi, self.count, name)
@@ -168,7 +207,7 @@ def _held_out_board(spark: SparkSession, folder: str) -> list[tuple[int, float |
     rows.append((17, best_rmse))
     coefficients = fit_glm(s.train)
     rows.append((18, rmse_of(s.test, rg.linear_prediction(coefficients))))
-    curve = LocalCurve(s.train)
+    curve = local_curve(s.train)
     rows.append((19, rmse_of(curve.predict(s.test), F.col("prediction"))))
     return rows
 
@@ -264,6 +303,10 @@ def new_rows(spark: SparkSession, folder: str) -> DataFrame:
 def known_new_rows(spark: SparkSession, folder: str) -> DataFrame:
     """New feed ratings whose user and movie each occur in the training table, enriched."""
     train = _wide(spark, folder)
+    return _memo((train,), ("known-new", folder), lambda: _known_new_rows(spark, folder, train))
+
+
+def _known_new_rows(spark: SparkSession, folder: str, train: DataFrame) -> DataFrame:
     rows = new_rows(spark, folder)
     users = train.select("user_id").distinct()
     movie_ids = train.select("movie_id").distinct()
@@ -346,13 +389,13 @@ def glm_new_ratings_rmse(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_loess(spark: SparkSession, folder: str) -> DataFrame:
     """The local linear fit of rating on movie id (span 0.5) at 129 evenly spaced points."""
-    curve = LocalCurve(_wide(spark, folder))
+    curve = local_curve(_wide(spark, folder))
     return round_doubles(curve.curve.select("point", "x", "fit"))
 
 
 def loess_new_ratings_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """RMSE of the local regression on the known new ratings, and the rows scored."""
-    curve = LocalCurve(_wide(spark, folder))
+    curve = local_curve(_wide(spark, folder))
     scored = curve.predict(known_new_rows(spark, folder))
     err = F.pow(F.col("rating") - F.col("prediction"), 2)
     return round_doubles(scored.agg(F.sqrt(F.avg(err)).alias("rmse"), F.count(F.lit(1)).alias("n")))
