@@ -8,12 +8,22 @@ from pyspark.sql import functions as F
 from reelstats import tables
 from reelstats.functions.text import movie_year
 from reelstats.plans.common import parsed_movies
+from reelstats.session import materialize, scratch_path
 from reelstats.sources import catalogue
 
 
-def parse_movie_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per movie id: its title and genres from the lowest-numbered line."""
-    return parsed_movies(spark, folder)
+def parse_movie_catalogue(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One row per movie id: its title and genres from the lowest-numbered line.
+
+    Writes three tables under ``out`` (a new folder in the shared folder when not given):
+    ``movies`` (returned), ``skipped`` (lines without a valid id) and ``conflicts`` (ids seen
+    on several lines, with the line that wins).
+    """
+    base = (out or scratch_path(spark, "catalogue")).rstrip("/")
+    lines = tables.movie_lines(spark, folder)
+    materialize(catalogue.skipped_movie_lines(lines), "skipped", path=f"{base}/skipped")
+    materialize(catalogue.catalogue_conflicts(lines), "conflicts", path=f"{base}/conflicts")
+    return materialize(catalogue.movies(lines), "movies", path=f"{base}/movies")
 
 
 def catalogue_conflicts(spark: SparkSession, folder: str) -> DataFrame:

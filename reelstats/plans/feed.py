@@ -9,12 +9,23 @@ from reelstats import tables
 from reelstats.operators import feed_merge
 from reelstats.plans.common import new_feed_ratings, parsed_feed, valid_feed
 from reelstats.session import materialize, scratch_path
-from reelstats.sources.feed import rejected_feed_lines
+from reelstats.sources.feed import counts_per_file, rejected_feed_lines, valid_feed_rows
 
 
-def ingest_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed rows of every valid feed line, with its file and line number; repeats kept."""
-    return valid_feed(spark, folder).select("file", "line_no", "user_id", "movie_id", "rating", "ts")
+def ingest_rating_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed rows of every valid feed line, with its file and line number; repeats kept.
+
+    The feed is parsed once, against the declared schema of the line table, and the parse is
+    written; the three results are then written from it under ``out`` (a new folder in the
+    shared folder when not given): ``valid`` (returned), ``quarantine`` (every rejected line
+    as stored, with the first check it fails) and ``file_counts`` (valid and rejected lines
+    per file).
+    """
+    base = (out or scratch_path(spark, "ingest")).rstrip("/")
+    parsed = materialize(parsed_feed(spark, folder), "parsed-feed")
+    materialize(rejected_feed_lines(parsed), "quarantine", path=f"{base}/quarantine")
+    materialize(counts_per_file(parsed), "file-counts", path=f"{base}/file_counts")
+    return materialize(valid_feed_rows(parsed), "valid", path=f"{base}/valid")
 
 
 def rejected_rating_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,8 @@ Two settings are used:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +29,7 @@ from reelstats.operators.profile import value_summary
 from reelstats.operators.smoothing import curves_by_group
 from reelstats.plans.common import new_feed_ratings, parsed_movies
 from reelstats.plans.splits import model_splits, written_wide
-from reelstats.session import materialize
+from reelstats.session import append_rows, materialize, scratch_path
 
 # The RMSE every model is compared with.
 TARGET_RMSE = 0.86490
@@ -212,20 +214,70 @@ def _held_out_board(spark: SparkSession, folder: str) -> list[tuple[int, float |
     return rows
 
 
+@dataclass(frozen=True)
+class WrittenBoard:
+    """A leaderboard written under ``base``: ``leaderboard`` and the chosen ``best`` row."""
+
+    base: str
+    board: DataFrame
+    best: DataFrame
+
+    @property
+    def board_path(self) -> str:
+        return f"{self.base}/leaderboard"
+
+
+def write_board(spark: SparkSession, rows: list[tuple[int, float | None]], name: str) -> WrittenBoard:
+    """Write the leaderboard of ``rows`` and its best row to a new folder of the shared folder."""
+    base = scratch_path(spark, name).rstrip("/")
+    board = materialize(leaderboard_frame(spark, rows), "leaderboard", path=f"{base}/leaderboard")
+    best = materialize(pick_best(board), "best", path=f"{base}/best")
+    return WrittenBoard(base, board, best)
+
+
+def held_out_board(spark: SparkSession, folder: str) -> WrittenBoard:
+    """The written leaderboard of models 1-19 (train / test), built once per split."""
+    s = model_splits(spark, folder)
+    return _memo((s.train,), ("held-out-board",), lambda: write_board(spark, _held_out_board(spark, folder), "held-out"))
+
+
 def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Models 1-19 fitted on train and scored on test, with the target row 0."""
-    return leaderboard_frame(spark, _held_out_board(spark, folder))
+    """Models 1-19 fitted on train and scored on test, with the target row 0.
+
+    The leaderboard and the row closest below the target are written to the shared folder.
+    """
+    return held_out_board(spark, folder).board
 
 
-def _final_predictions(spark: SparkSession, folder: str, lam: float = FINAL_LAMBDA) -> tuple[DataFrame, float]:
+def validation_predictions(spark: SparkSession, folder: str, lam: float = FINAL_LAMBDA) -> tuple[DataFrame, float]:
+    """Validation rows with the final model's prediction (null when unscored), written once, and mu."""
     s = model_splits(spark, folder)
-    model = fit_regularized(s.train, (lam,))
-    return model.predict(s.validation).withColumnRenamed("p0", "prediction"), model.mu
+
+    def make():
+        model = fit_regularized(s.train, (lam,))
+        predicted = model.predict(s.validation).withColumnRenamed("p0", "prediction")
+        cols = ["user_id", "movie_id", "ts", "title", "rating", "prediction"]
+        return materialize(predicted.select(*cols), "validation-predictions"), model.mu
+
+    return _memo((s.train, s.validation), ("validation-predictions", lam), make)
 
 
 def validate_final_model(spark: SparkSession, folder: str, lam: float = FINAL_LAMBDA) -> DataFrame:
-    """The regularized five-key model, fitted on train, scored once on validation (row 20)."""
-    predicted, mu = _final_predictions(spark, folder, lam)
+    """The regularized five-key model, fitted on train, scored once on validation (row 20).
+
+    Unscored rows fall back to mu. Beside the held-out leaderboard it writes the unscored
+    validation rows (with title and rating) and the summary of the predictions before filling,
+    and appends row 20 to the leaderboard table, once per split and lambda.
+    """
+    s = model_splits(spark, folder)
+    return _memo((s.train, s.validation), ("validation-row", lam), lambda: _validate(spark, folder, lam))
+
+
+def _validate(spark: SparkSession, folder: str, lam: float) -> DataFrame:
+    predicted, mu = validation_predictions(spark, folder, lam)
+    written = held_out_board(spark, folder)
+    materialize(unscored_validation_rows(spark, folder, lam), "unscored", path=f"{written.base}/unscored_validation")
+    materialize(validation_prediction_summary(spark, folder, lam), "summary", path=f"{written.base}/validation_summary")
     filled = F.coalesce(F.col("prediction"), F.lit(mu))
     row = predicted.agg(
         F.sqrt(F.avg(F.pow(F.col("rating") - filled, 2))).alias("rmse"),
@@ -233,18 +285,20 @@ def validate_final_model(spark: SparkSession, folder: str, lam: float = FINAL_LA
     ).collect()[0]
     schema = "model_id int, method string, rmse double, delta_model_target double, unscored_rows bigint"
     data = [(20, method_name(20), row["rmse"], row["rmse"] - TARGET_RMSE, row["unscored_rows"])]
-    return round_doubles(spark.createDataFrame(data, schema))
+    result = round_doubles(spark.createDataFrame(data, schema))
+    append_rows(result.select(*LEADERBOARD_SCHEMA.fieldNames()), written.board_path)
+    return result
 
 
-def unscored_validation_rows(spark: SparkSession, folder: str) -> DataFrame:
+def unscored_validation_rows(spark: SparkSession, folder: str, lam: float = FINAL_LAMBDA) -> DataFrame:
     """Validation rows the final model cannot score, with title and rating."""
-    predicted, _ = _final_predictions(spark, folder)
+    predicted, _ = validation_predictions(spark, folder, lam)
     return predicted.where(F.col("prediction").isNull()).select("user_id", "movie_id", "ts", "title", "rating")
 
 
-def validation_prediction_summary(spark: SparkSession, folder: str) -> DataFrame:
+def validation_prediction_summary(spark: SparkSession, folder: str, lam: float = FINAL_LAMBDA) -> DataFrame:
     """Summary of the final model's validation predictions before missing ones are filled."""
-    predicted, _ = _final_predictions(spark, folder)
+    predicted, _ = validation_predictions(spark, folder, lam)
     return round_doubles(value_summary(predicted, "prediction"))
 
 
@@ -326,8 +380,13 @@ def best_lambda(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(lam, rmse)], "lambda double, rmse double")
 
 
-def leaderboard_on_new_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Models 1-18 fitted on the wide table and scored on the new ratings, with the target row."""
+def new_ratings_board(spark: SparkSession, folder: str) -> WrittenBoard:
+    """The written leaderboard of models 1-18 fitted on the wide table and scored on the new ratings."""
+    train = _wide(spark, folder)
+    return _memo((train,), ("new-ratings-board", folder), lambda: write_board(spark, _new_ratings_rows(spark, folder), "new-ratings"))
+
+
+def _new_ratings_rows(spark: SparkSession, folder: str) -> list[tuple[int, float | None]]:
     train = _wide(spark, folder)
     new = known_new_rows(spark, folder)
     family = fit_additive_family(train)
@@ -336,22 +395,41 @@ def leaderboard_on_new_ratings(spark: SparkSession, folder: str) -> DataFrame:
     _, best_rmse = best_of_sweep(sweep(train, new))
     rows.append((17, best_rmse))
     rows.append((18, rmse_of(new, rg.linear_prediction(fit_glm(train)))))
-    return leaderboard_frame(spark, rows)
+    return rows
+
+
+def leaderboard_on_new_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Models 1-18 fitted on the wide table and scored on the new ratings, with the target row.
+
+    The leaderboard and its best row are written to the shared folder.
+    """
+    return new_ratings_board(spark, folder).board
 
 
 def best_model(spark: SparkSession, folder: str) -> DataFrame:
     """The leaderboard row closest below the target; the target row wins when none beats it."""
-    return pick_best(leaderboard_on_new_ratings(spark, folder))
+    return new_ratings_board(spark, folder).best
+
 
+def new_predictions(spark: SparkSession, folder: str, lam: float = FINAL_LAMBDA) -> tuple[DataFrame, float]:
+    """Every new feed rating with the final model's prediction (null when unscored), written once, and mu."""
+    train = _wide(spark, folder)
+
+    def make():
+        model = fit_regularized(train, (lam,))
+        predicted = model.predict(new_rows(spark, folder)).withColumnRenamed("p0", "prediction")
+        cols = ["user_id", "movie_id", "ts", "title", "rating", "prediction"]
+        return materialize(predicted.select(*cols), "new-predictions"), model.mu
 
-def _new_predictions(spark: SparkSession, folder: str, lam: float = FINAL_LAMBDA) -> tuple[DataFrame, float]:
-    model = fit_regularized(_wide(spark, folder), (lam,))
-    return model.predict(new_rows(spark, folder)).withColumnRenamed("p0", "prediction"), model.mu
+    return _memo((train,), ("new-predictions", folder, lam), make)
 
 
 def predict_new_ratings(spark: SparkSession, folder: str, lam: float = FINAL_LAMBDA) -> DataFrame:
-    """Every new feed rating predicted by the regularized model; unscored ones filled with mu."""
-    predicted, mu = _new_predictions(spark, folder, lam)
+    """Every new feed rating predicted by the regularized model; unscored ones filled with mu.
+
+    Reads the prediction table, which is written to the shared folder once per session.
+    """
+    predicted, mu = new_predictions(spark, folder, lam)
     return round_doubles(
         predicted.select(
             "user_id", "movie_id", "ts", "rating", "prediction",
@@ -362,13 +440,13 @@ def predict_new_ratings(spark: SparkSession, folder: str, lam: float = FINAL_LAM
 
 def unscored_new_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """New feed ratings the final model cannot score, with the movie's title and the rating."""
-    predicted, _ = _new_predictions(spark, folder)
+    predicted, _ = new_predictions(spark, folder)
     return predicted.where(F.col("prediction").isNull()).select("user_id", "movie_id", "ts", "title", "rating")
 
 
 def prediction_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Min, quartiles, mean and max of the final model's predictions before filling, and the unscored count."""
-    predicted, _ = _new_predictions(spark, folder)
+    predicted, _ = new_predictions(spark, folder)
     return round_doubles(value_summary(predicted, "prediction"))
 
 

@@ -36,9 +36,13 @@ CORRELATION_COLUMNS = [
 MIN_SUPPORT = 1000
 
 
-def enrich_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each unique rating with title, genres, release year and UTC year, month and weekday."""
-    return enriched_ratings(spark, folder)
+def enrich_ratings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each unique rating with title, genres, release year and UTC year, month and weekday.
+
+    The wide table is written to ``out`` (a new folder in the shared folder when not given)
+    and returned as read back.
+    """
+    return materialize(enriched_ratings(spark, folder), "enriched", path=out)
 
 
 def rating_calendar(spark: SparkSession, folder: str) -> DataFrame:

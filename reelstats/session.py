@@ -43,14 +43,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/reelstats-{_RUN}/{name}-{uuid.uuid4().hex[:8]}"
 
 
-def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as parquet in the shared folder and read it back.
+def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None, path: str | None = None) -> DataFrame:
+    """Write ``df`` as parquet and read it back.
 
-    This cuts the lineage (later stages scan the written files instead of re-running the
-    plan), and the files survive the loss of any executor.
+    The table goes to ``path`` when given (which must not exist yet), else to a new folder in
+    the shared folder. This cuts the lineage (later stages scan the written files instead of
+    re-running the plan), and the files survive the loss of any executor.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, name)
+    path = path or scratch_path(spark, name)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -59,6 +60,11 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
     return read.select(*df.columns) if partition_by else read
 
 
+def append_rows(df: DataFrame, path: str) -> None:
+    """Add ``df``'s rows to the parquet table at ``path`` as new files; existing files are kept."""
+    df.write.mode("append").parquet(path)
+
+
 def estimated_bytes(df: DataFrame, rows: int) -> int:
     """Rough in-memory size of ``rows`` rows of ``df``'s schema."""
     width = sum(_field_bytes(f.dataType) for f in df.schema.fields) + 16
