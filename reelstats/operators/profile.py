@@ -6,7 +6,7 @@ hot keys (one movie holding a large share of all ratings) are combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,17 @@ def _numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, _NUMERIC)]
 
 
+def _exact_mean(c: Column, data_type: T.DataType) -> Column:
+    """Mean of a column; for integers the sum is exact (38-digit decimal) and divided once.
+
+    A sum of doubles depends on the order of its terms, so large integers such as epoch
+    seconds would otherwise give a mean that varies in its last digits between runs.
+    """
+    if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return F.sum(c.cast("decimal(38,0)")).cast("double") / F.count(c)
+    return F.avg(c.cast("double"))
+
+
 def summary_table(df: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """One row per column: row count, missing count, and for numeric columns min, quartiles, mean, max.
 
@@ -53,7 +64,7 @@ def summary_table(df: DataFrame, approximate: bool = False, accuracy: int = 1000
         aggs.append(F.count_if(c.isNull()).alias(f"null{i}"))
         if f.name in numeric:
             x = c.cast("double")
-            aggs += [F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"), F.avg(x).alias(f"mean{i}")]
+            aggs += [F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"), _exact_mean(c, f.dataType).alias(f"mean{i}")]
             if approximate:
                 aggs.append(F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"))
     row = df.agg(*aggs).collect()[0]

@@ -360,20 +360,22 @@ _EFFECT_KEYS = [("movie", "movie_id"), ("user", "user_id"), ("genres", "genres")
                 ("movie_year", "movie_year"), ("rating_year", "rating_year")]
 
 
-def _effects(keys: list[tuple[str, str]], lam: float, rules: dict[str, str]) -> str:
-    """CTEs ``eff_<key>`` (k, n, b) fitted in order, over ``e`` with mu."""
-    parts = ["mu AS (SELECT avg(rating) AS mu FROM e)"]
+def _effects(keys: list[tuple[str, str]], lam: float, rules: dict[str, str], tag: str = "", with_mu: bool = True) -> str:
+    """CTEs ``eff_<key><tag>`` (k, n, b) fitted in order, over ``e`` with mu."""
+    parts = ["mu AS (SELECT avg(rating) AS mu FROM e)"] if with_mu else []
     earlier: list[tuple[str, str]] = []
     for name, col in keys:
         joins = "".join(
-            f" LEFT JOIN eff_{n} ON eff_{n}.k IS NOT DISTINCT FROM e.{c}" for n, c in earlier
+            f" LEFT JOIN eff_{n}{tag} ON eff_{n}{tag}.k IS NOT DISTINCT FROM e.{c}" for n, c in earlier
         )
-        resid = "e.rating - (SELECT mu FROM mu)" + "".join(f" - eff_{n}.b" for n, _ in earlier)
+        resid = "e.rating - (SELECT mu FROM mu)" + "".join(f" - eff_{n}{tag}.b" for n, _ in earlier)
         if rules.get(name, "sum") == "sum":
             effect = f"sum({resid}) / (count(*) + {lam})"
         else:
             effect = f"avg({resid}) / (count(*) + {lam})"
-        parts.append(f"eff_{name} AS (SELECT e.{col} AS k, count(*) AS n, {effect} AS b FROM e{joins} GROUP BY e.{col})")
+        parts.append(
+            f"eff_{name}{tag} AS (SELECT e.{col} AS k, count(*) AS n, {effect} AS b FROM e{joins} GROUP BY e.{col})"
+        )
         earlier.append((name, col))
     return ",\n".join(parts)
 
@@ -400,3 +402,80 @@ FIVE_KEY_EFFECTS_SQL = f"""WITH {ENRICHED},
 REGULARIZED_EFFECTS_SQL = f"""WITH {ENRICHED},
 {_effects(_EFFECT_KEYS, 4.75, {"movie_year": "mean", "rating_year": "mean"})}
 {_effects_long(_EFFECT_KEYS)}"""
+
+
+# Summary of every column of the wide table: type-7 quartiles are DuckDB's quantile_cont.
+_TEXT_COLUMNS = ("title", "genres")
+_WIDE_COLUMNS = ["user_id", "movie_id", "rating", "ts", "title", "genres", "movie_year", "rating_year", "rating_month", "rating_day"]
+
+
+def _summary_row(column: str) -> str:
+    counts = f"'{column}' AS \"column\", count(*) AS n_rows, count(*) - count({column}) AS n_null"
+    if column in _TEXT_COLUMNS:
+        nothing = ", ".join(f"CAST(NULL AS DOUBLE) AS {n}" for n in ("min", "q1", "median", "mean", "q3", "max"))
+        return f"SELECT {counts}, {nothing} FROM e"
+    x = f"CAST({column} AS DOUBLE)"
+    return (
+        f"SELECT {counts}, min({x}) AS min, quantile_cont({x}, 0.25) AS q1, quantile_cont({x}, 0.5) AS median, "
+        f"round(avg({column}), 6) AS mean, quantile_cont({x}, 0.75) AS q3, max({x}) AS max FROM e"
+    )
+
+
+SUMMARY_TABLE_SQL = f"WITH {ENRICHED}\n" + "\nUNION ALL\n".join(_summary_row(c) for c in _WIDE_COLUMNS)
+
+# New feed ratings (one per key) enriched like the wide table, and the final model's predictions.
+_NEW_ENRICHED = r"""
+new_e AS (
+  SELECT n.user_id, n.movie_id, n.rating, n.ts, m.title, m.genres,
+         CASE WHEN regexp_matches(m.title, '\((\d{4})\)')
+              THEN CAST(regexp_extract(m.title, '\((\d{4})\)', 1) AS INTEGER) END AS movie_year,
+         CAST(year(DATE '1970-01-01' + CAST(floor(n.ts / 86400) AS INTEGER)) AS INTEGER) AS rating_year
+  FROM feed_new n LEFT JOIN movies m ON n.movie_id = m.movie_id
+),
+known_new AS (
+  SELECT * FROM new_e
+  WHERE user_id IN (SELECT user_id FROM e) AND movie_id IN (SELECT movie_id FROM e)
+)"""
+_REGULARIZED_RULES = {"movie_year": "mean", "rating_year": "mean"}
+FINAL_LAMBDA = 4.75
+LAMBDA_GRID = [1 + 0.25 * i for i in range(21)]
+
+
+def _predicted(source: str, tag: str = "") -> str:
+    joins = "".join(f" LEFT JOIN eff_{n}{tag} ON eff_{n}{tag}.k IS NOT DISTINCT FROM s.{c}" for n, c in _EFFECT_KEYS)
+    total = "(SELECT mu FROM mu)" + "".join(f" + eff_{n}{tag}.b" for n, _ in _EFFECT_KEYS)
+    return f"SELECT s.*, {total} AS prediction FROM {source} s{joins}"
+
+
+_FINAL_PREDICTIONS = f"""WITH {ENRICHED}, {FEED_FIELDS}, {_NEW_ENRICHED},
+{_effects(_EFFECT_KEYS, FINAL_LAMBDA, _REGULARIZED_RULES)},
+predicted AS ({_predicted("new_e")})"""
+
+PREDICTED_NEW_RATINGS_SQL = f"""{_FINAL_PREDICTIONS}
+SELECT user_id, movie_id, ts, rating, prediction, coalesce(prediction, (SELECT mu FROM mu)) AS filled FROM predicted"""
+
+UNSCORED_NEW_RATINGS_SQL = f"""{_FINAL_PREDICTIONS}
+SELECT user_id, movie_id, ts, title, rating FROM predicted WHERE prediction IS NULL"""
+
+PREDICTION_SUMMARY_SQL = f"""{_FINAL_PREDICTIONS}
+SELECT min(prediction) AS min, quantile_cont(prediction, 0.25) AS q1, quantile_cont(prediction, 0.5) AS median,
+       round(avg(prediction), 6) AS mean, quantile_cont(prediction, 0.75) AS q3, max(prediction) AS max,
+       count(*) - count(prediction) AS n_null
+FROM predicted"""
+
+_SWEEP = f"""WITH {ENRICHED}, {FEED_FIELDS}, {_NEW_ENRICHED},
+mu AS (SELECT avg(rating) AS mu FROM e),
+""" + ",\n".join(
+    _effects(_EFFECT_KEYS, lam, _REGULARIZED_RULES, f"_{i}", with_mu=False) for i, lam in enumerate(LAMBDA_GRID)
+) + ",\nsweep AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT {lam} AS \"lambda\", CASE WHEN count(*) = count(prediction) THEN sqrt(avg(power(rating - prediction, 2))) END AS rmse "
+    f"FROM ({_predicted('known_new', f'_{i}')})"
+    for i, lam in enumerate(LAMBDA_GRID)
+) + "\n)"
+
+LAMBDA_SWEEP_SQL = f"""{_SWEEP}
+SELECT CAST("lambda" AS DOUBLE) AS "lambda", rmse FROM sweep"""
+
+BEST_LAMBDA_SQL = f"""{_SWEEP}
+SELECT CAST("lambda" AS DOUBLE) AS "lambda", round(rmse, 6) AS rmse FROM sweep WHERE rmse IS NOT NULL
+ORDER BY round(rmse, 6), "lambda" LIMIT 1"""

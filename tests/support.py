@@ -24,7 +24,7 @@ def local_session() -> SparkSession:
         SparkSession.builder.master("local[4]")
         .appName("reelstats-tests")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
+        .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "4g")
         .getOrCreate()

@@ -62,6 +62,12 @@ CASES = {
     "user effects": (models.fit_user_after_movie_effects, sql.USER_AFTER_MOVIE_EFFECTS_SQL),
     "five key effects": (models.fit_five_key_effects, sql.FIVE_KEY_EFFECTS_SQL),
     "regularized effects": (models.fit_regularized_effects, sql.REGULARIZED_EFFECTS_SQL),
+    "summary table": (profile.summary_table, sql.SUMMARY_TABLE_SQL),
+    "new rating predictions": (models.predict_new_ratings, sql.PREDICTED_NEW_RATINGS_SQL),
+    "unscored new ratings": (models.unscored_new_ratings, sql.UNSCORED_NEW_RATINGS_SQL),
+    "prediction summary": (models.prediction_summary, sql.PREDICTION_SUMMARY_SQL),
+    "lambda sweep": (models.lambda_sweep, sql.LAMBDA_SWEEP_SQL),
+    "best lambda": (models.best_lambda, sql.BEST_LAMBDA_SQL),
 }
 
 
