@@ -441,9 +441,10 @@ FINAL_LAMBDA = 4.75
 LAMBDA_GRID = [1 + 0.25 * i for i in range(21)]
 
 
-def _predicted(source: str, tag: str = "") -> str:
-    joins = "".join(f" LEFT JOIN eff_{n}{tag} ON eff_{n}{tag}.k IS NOT DISTINCT FROM s.{c}" for n, c in _EFFECT_KEYS)
-    total = "(SELECT mu FROM mu)" + "".join(f" + eff_{n}{tag}.b" for n, _ in _EFFECT_KEYS)
+def _predicted(source: str, tag: str = "", keys: list[tuple[str, str]] | None = None) -> str:
+    keys = _EFFECT_KEYS if keys is None else keys
+    joins = "".join(f" LEFT JOIN eff_{n}{tag} ON eff_{n}{tag}.k IS NOT DISTINCT FROM s.{c}" for n, c in keys)
+    total = "(SELECT mu FROM mu)" + "".join(f" + eff_{n}{tag}.b" for n, _ in keys)
     return f"SELECT s.*, {total} AS prediction FROM {source} s{joins}"
 
 
@@ -479,3 +480,107 @@ SELECT CAST("lambda" AS DOUBLE) AS "lambda", rmse FROM sweep"""
 BEST_LAMBDA_SQL = f"""{_SWEEP}
 SELECT CAST("lambda" AS DOUBLE) AS "lambda", round(rmse, 6) AS rmse FROM sweep WHERE rmse IS NOT NULL
 ORDER BY round(rmse, 6), "lambda" LIMIT 1"""
+
+
+# The linear model of rating on the ids as numbers: the normal equations of two regressors.
+_GLM = """
+glm_moments AS (
+  SELECT covar_samp(CAST(movie_id AS DOUBLE), CAST(movie_id AS DOUBLE)) AS s11,
+         covar_samp(CAST(movie_id AS DOUBLE), CAST(user_id AS DOUBLE)) AS s12,
+         covar_samp(CAST(user_id AS DOUBLE), CAST(user_id AS DOUBLE)) AS s22,
+         covar_samp(CAST(movie_id AS DOUBLE), rating) AS s1y,
+         covar_samp(CAST(user_id AS DOUBLE), rating) AS s2y,
+         avg(CAST(movie_id AS DOUBLE)) AS m1, avg(CAST(user_id AS DOUBLE)) AS m2, avg(rating) AS my
+  FROM e
+),
+glm_slopes AS (
+  SELECT (s22 * s1y - s12 * s2y) / (s11 * s22 - s12 * s12) AS b1,
+         (s11 * s2y - s12 * s1y) / (s11 * s22 - s12 * s12) AS b2, m1, m2, my
+  FROM glm_moments
+),
+glm AS (SELECT my - b1 * m1 - b2 * m2 AS b0, b1, b2 FROM glm_slopes)"""
+
+FIT_GLM_SQL = f"""WITH {ENRICHED}, {_GLM}
+SELECT 'intercept' AS term, b0 AS estimate FROM glm
+UNION ALL SELECT 'movie_id', b1 FROM glm
+UNION ALL SELECT 'user_id', b2 FROM glm"""
+
+_GLM_NEW_RMSE = """(SELECT sqrt(avg(power(k.rating - (g.b0 + g.b1 * k.movie_id + g.b2 * k.user_id), 2)))
+   FROM known_new k, glm g)"""
+
+GLM_NEW_RATINGS_RMSE_SQL = f"""WITH {ENRICHED}, {FEED_FIELDS}, {_NEW_ENRICHED}, {_GLM}
+SELECT round({_GLM_NEW_RMSE}, 6) AS rmse, (SELECT count(*) FROM known_new) AS n"""
+
+# The sixteen additive models, each fitted from scratch on ``e`` (shared prefixes give equal effects).
+_KEY_COLUMNS = dict(_EFFECT_KEYS)
+_ADDITIVE_MODELS = {
+    1: [], 2: ["movie"], 3: ["user"], 4: ["movie", "user"], 5: ["movie", "rating_year"],
+    6: ["movie", "movie_year"], 7: ["movie", "genres"], 8: ["user", "rating_year"], 9: ["user", "movie_year"],
+    10: ["user", "genres"], 11: ["movie", "user", "rating_year"], 12: ["movie", "user", "movie_year"],
+    13: ["movie", "user", "genres"], 14: ["movie", "user", "genres", "rating_year"],
+    15: ["movie", "user", "genres", "movie_year"], 16: ["movie", "user", "genres", "movie_year", "rating_year"],
+}
+
+
+def _model_rmse(model_id: int, keys: list[str], scored: str, lam: float = 0, rules: dict | None = None) -> tuple[str, str]:
+    """CTEs of one model's effects and the SELECT of its RMSE over ``scored``."""
+    pairs = [(k, _KEY_COLUMNS[k]) for k in keys]
+    tag = f"_m{model_id}"
+    ctes = _effects(pairs, lam, rules or {}, tag, with_mu=False) if pairs else ""
+    rmse = "CASE WHEN count(*) = count(prediction) THEN sqrt(avg(power(rating - prediction, 2))) END"
+    return ctes, f"SELECT {model_id} AS model_id, {rmse} AS rmse FROM ({_predicted(scored, tag, pairs)})"
+
+
+def _models_sql(scored: str, with_regularized: bool) -> str:
+    ctes, selects = [], []
+    for model_id, keys in _ADDITIVE_MODELS.items():
+        c, q = _model_rmse(model_id, keys, scored)
+        if c:
+            ctes.append(c)
+        selects.append(q)
+    if with_regularized:
+        c, q = _model_rmse(17, [k for k, _ in _EFFECT_KEYS], scored, FINAL_LAMBDA, _REGULARIZED_RULES)
+        ctes.append(c)
+        selects.append(q)
+    return ",\n".join(ctes) + ",\nscores AS (\n" + "\nUNION ALL\n".join(selects) + "\n)"
+
+
+IN_SAMPLE_LEADERBOARD_SQL = f"""WITH {ENRICHED},
+mu AS (SELECT avg(rating) AS mu FROM e),
+{_models_sql("e", True)}
+SELECT CAST(model_id AS INTEGER) AS model_id, round(rmse, 6) AS rmse FROM scores"""
+
+# Method labels of the leaderboard rows.
+_METHODS = {
+    0: "target",
+    1: "mean",
+    **{k: " + ".join(v) for k, v in _ADDITIVE_MODELS.items() if k > 1},
+    17: "regularized movie + user + genres + movie_year + rating_year",
+    18: "linear on movie_id and user_id",
+}
+TARGET_RMSE = 0.86490
+
+_NEW_BOARD = (
+    _SWEEP
+    + f""",
+{_GLM},
+{_models_sql("known_new", False)},
+board AS (
+  SELECT 0 AS model_id, {TARGET_RMSE} AS rmse
+  UNION ALL SELECT model_id, rmse FROM scores
+  UNION ALL SELECT 17, (SELECT min(rmse) FROM sweep)
+  UNION ALL SELECT 18, {_GLM_NEW_RMSE}
+),
+labelled AS (
+  SELECT CAST(model_id AS INTEGER) AS model_id,
+         CASE model_id {" ".join(f"WHEN {k} THEN '{v}'" for k, v in _METHODS.items())} END AS method,
+         round(rmse, 6) AS rmse,
+         CASE WHEN model_id = 0 THEN 0.0 ELSE round(rmse - {TARGET_RMSE}, 6) END AS delta_model_target
+  FROM board
+)"""
+)
+
+LEADERBOARD_ON_NEW_RATINGS_SQL = f"{_NEW_BOARD}\nSELECT * FROM labelled"
+
+BEST_MODEL_SQL = f"""{_NEW_BOARD}
+SELECT * FROM labelled WHERE delta_model_target IS NOT NULL ORDER BY delta_model_target, model_id LIMIT 1"""

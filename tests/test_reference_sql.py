@@ -68,6 +68,11 @@ CASES = {
     "prediction summary": (models.prediction_summary, sql.PREDICTION_SUMMARY_SQL),
     "lambda sweep": (models.lambda_sweep, sql.LAMBDA_SWEEP_SQL),
     "best lambda": (models.best_lambda, sql.BEST_LAMBDA_SQL),
+    "linear id model": (models.fit_glm_query, sql.FIT_GLM_SQL),
+    "linear id model on new ratings": (models.glm_new_ratings_rmse, sql.GLM_NEW_RATINGS_RMSE_SQL),
+    "in-sample leaderboard": (models.in_sample_leaderboard, sql.IN_SAMPLE_LEADERBOARD_SQL),
+    "leaderboard on new ratings": (models.leaderboard_on_new_ratings, sql.LEADERBOARD_ON_NEW_RATINGS_SQL),
+    "best model": (models.best_model, sql.BEST_MODEL_SQL),
 }
 
 
