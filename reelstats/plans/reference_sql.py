@@ -360,9 +360,11 @@ _EFFECT_KEYS = [("movie", "movie_id"), ("user", "user_id"), ("genres", "genres")
                 ("movie_year", "movie_year"), ("rating_year", "rating_year")]
 
 
-def _effects(keys: list[tuple[str, str]], lam: float, rules: dict[str, str], tag: str = "", with_mu: bool = True) -> str:
-    """CTEs ``eff_<key><tag>`` (k, n, b) fitted in order, over ``e`` with mu."""
-    parts = ["mu AS (SELECT avg(rating) AS mu FROM e)"] if with_mu else []
+def _effects(
+    keys: list[tuple[str, str]], lam: float, rules: dict[str, str], tag: str = "", with_mu: bool = True, source: str = "e"
+) -> str:
+    """CTEs ``eff_<key><tag>`` (k, n, b) fitted in order, over ``source`` with mu."""
+    parts = [f"mu AS (SELECT avg(rating) AS mu FROM {source})"] if with_mu else []
     earlier: list[tuple[str, str]] = []
     for name, col in keys:
         joins = "".join(
@@ -374,7 +376,7 @@ def _effects(keys: list[tuple[str, str]], lam: float, rules: dict[str, str], tag
         else:
             effect = f"avg({resid}) / (count(*) + {lam})"
         parts.append(
-            f"eff_{name}{tag} AS (SELECT e.{col} AS k, count(*) AS n, {effect} AS b FROM e{joins} GROUP BY e.{col})"
+            f"eff_{name}{tag} AS (SELECT e.{col} AS k, count(*) AS n, {effect} AS b FROM {source} e{joins} GROUP BY e.{col})"
         )
         earlier.append((name, col))
     return ",\n".join(parts)
@@ -584,3 +586,19 @@ LEADERBOARD_ON_NEW_RATINGS_SQL = f"{_NEW_BOARD}\nSELECT * FROM labelled"
 
 BEST_MODEL_SQL = f"""{_NEW_BOARD}
 SELECT * FROM labelled WHERE delta_model_target IS NOT NULL ORDER BY delta_model_target, model_id LIMIT 1"""
+
+
+# The final model fitted on train and scored once on validation, unscored rows falling back to mu.
+VALIDATED_FINAL_MODEL_SQL = f"""WITH {ENRICHED}, {_HOLDOUT},
+train_e AS (SELECT e.* FROM e JOIN h2 USING (user_id, movie_id, ts) WHERE h2.split = 'train'),
+validation_e AS (SELECT e.* FROM e JOIN h1 USING (user_id, movie_id, ts) WHERE h1.split = 'validation'),
+{_effects(_EFFECT_KEYS, FINAL_LAMBDA, _REGULARIZED_RULES, source="train_e")},
+predicted AS ({_predicted("validation_e")}),
+scored AS (
+  SELECT sqrt(avg(power(rating - coalesce(prediction, (SELECT mu FROM mu)), 2))) AS rmse,
+         count(*) - count(prediction) AS unscored_rows
+  FROM predicted
+)
+SELECT CAST(20 AS INTEGER) AS model_id, 'regularized five keys, validation' AS method, round(rmse, 6) AS rmse,
+       round(rmse - {TARGET_RMSE}, 6) AS delta_model_target, unscored_rows
+FROM scored"""

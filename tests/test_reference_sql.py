@@ -73,6 +73,7 @@ CASES = {
     "in-sample leaderboard": (models.in_sample_leaderboard, sql.IN_SAMPLE_LEADERBOARD_SQL),
     "leaderboard on new ratings": (models.leaderboard_on_new_ratings, sql.LEADERBOARD_ON_NEW_RATINGS_SQL),
     "best model": (models.best_model, sql.BEST_MODEL_SQL),
+    "validated final model": (models.validate_final_model, sql.VALIDATED_FINAL_MODEL_SQL),
 }
 
 
