@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats.operators.quantiles import column_stats, exact_quantiles
+from reelstats.session import materialize
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -53,7 +54,8 @@ def _exact_mean(c: Column, data_type: T.DataType) -> Column:
 def summary_table(df: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """One row per column: row count, missing count, and for numeric columns min, quartiles, mean, max.
 
-    Quartiles are exact type-7 quantiles found by histogram refinement, or with
+    Quartiles are exact type-7 quantiles found by histogram refinement over the numeric
+    columns written once to the shared folder, or with
     ``approximate=True`` Spark's ``percentile_approx`` (rank error about 1/accuracy).
     String columns get only the two counts.
     """
@@ -75,7 +77,9 @@ def summary_table(df: DataFrame, approximate: bool = False, accuracy: int = 1000
             for i, f in enumerate(df.schema.fields)
             if f.name in numeric
         }
-        quartiles = exact_quantiles(df, numeric, [0.25, 0.5, 0.75], stats)
+        # The refinement passes scan the numeric columns, written once, not the plan behind ``df``.
+        written = materialize(df.select(*numeric), "summary-numeric") if numeric else df
+        quartiles = exact_quantiles(written, numeric, [0.25, 0.5, 0.75], stats)
     rows = []
     for i, f in enumerate(df.schema.fields):
         if f.name in numeric:
