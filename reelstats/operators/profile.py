@@ -54,34 +54,46 @@ def _exact_mean(c: Column, data_type: T.DataType) -> Column:
 def summary_table(df: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """One row per column: row count, missing count, and for numeric columns min, quartiles, mean, max.
 
-    Quartiles are exact type-7 quantiles found by histogram refinement over the numeric
-    columns written once to the shared folder, or with
+    Quartiles are exact type-7 quantiles found by histogram refinement, or with
     ``approximate=True`` Spark's ``percentile_approx`` (rank error about 1/accuracy).
     String columns get only the two counts.
+
+    The exact form needs several passes, so it first writes the numeric columns and a null
+    flag of each other column to the shared folder; the plan behind ``df`` runs once and
+    every pass scans the written table.
     """
     numeric = _numeric_columns(df)
+    fields = df.schema.fields
+    if approximate:
+        source = df
+        is_null = {f.name: F.col(f.name).isNull() for f in fields}
+    else:
+        others = [f.name for f in fields if f.name not in numeric]
+        flags = {c: f"_null_{i}" for i, c in enumerate(others)}
+        source = materialize(
+            df.select(*numeric, *[F.col(c).isNull().alias(flag) for c, flag in flags.items()]), "summary-input"
+        )
+        is_null = {c: F.col(c).isNull() for c in numeric} | {c: F.col(flag) for c, flag in flags.items()}
     aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f.name)
-        aggs.append(F.count_if(c.isNull()).alias(f"null{i}"))
+    for i, f in enumerate(fields):
+        aggs.append(F.count_if(is_null[f.name]).alias(f"null{i}"))
         if f.name in numeric:
+            c = F.col(f.name)
             x = c.cast("double")
             aggs += [F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"), _exact_mean(c, f.dataType).alias(f"mean{i}")]
             if approximate:
                 aggs.append(F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"))
-    row = df.agg(*aggs).collect()[0]
+    row = source.agg(*aggs).collect()[0]
     n_rows = row["n_rows"]
     if not approximate:
         stats = {
             f.name: (n_rows - row[f"null{i}"], row[f"min{i}"], row[f"max{i}"])
-            for i, f in enumerate(df.schema.fields)
+            for i, f in enumerate(fields)
             if f.name in numeric
         }
-        # The refinement passes scan the numeric columns, written once, not the plan behind ``df``.
-        written = materialize(df.select(*numeric), "summary-numeric") if numeric else df
-        quartiles = exact_quantiles(written, numeric, [0.25, 0.5, 0.75], stats)
+        quartiles = exact_quantiles(source, numeric, [0.25, 0.5, 0.75], stats)
     rows = []
-    for i, f in enumerate(df.schema.fields):
+    for i, f in enumerate(fields):
         if f.name in numeric:
             if approximate:
                 q = row[f"q{i}"] or [None, None, None]
