@@ -602,3 +602,13 @@ scored AS (
 SELECT CAST(20 AS INTEGER) AS model_id, 'regularized five keys, validation' AS method, round(rmse, 6) AS rmse,
        round(rmse - {TARGET_RMSE}, 6) AS delta_model_target, unscored_rows
 FROM scored"""
+
+
+# Rows on each side of both splits, with the drawn rows returned to dev and those dropped from test.
+SPLIT_COUNTS_SQL = f"""WITH {_HOLDOUT}
+SELECT 'dev' AS part, count(*) AS n_rows FROM h1 WHERE split = 'dev'
+UNION ALL SELECT 'validation', count(*) FROM h1 WHERE split = 'validation'
+UNION ALL SELECT 'returned_to_dev', count(*) FROM h1 WHERE drawn AND split = 'dev'
+UNION ALL SELECT 'train', count(*) FROM h2 WHERE split = 'train'
+UNION ALL SELECT 'test', count(*) FROM h2 WHERE split = 'test'
+UNION ALL SELECT 'dropped_from_test', count(*) FROM h2 WHERE split IS NULL"""

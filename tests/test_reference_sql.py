@@ -74,6 +74,7 @@ CASES = {
     "leaderboard on new ratings": (models.leaderboard_on_new_ratings, sql.LEADERBOARD_ON_NEW_RATINGS_SQL),
     "best model": (models.best_model, sql.BEST_MODEL_SQL),
     "validated final model": (models.validate_final_model, sql.VALIDATED_FINAL_MODEL_SQL),
+    "split counts": (splits.split_counts, sql.SPLIT_COUNTS_SQL),
 }
 
 
