@@ -42,52 +42,51 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, int] = {}
-        self.ids: list[list[int]] = []
+        #: Ids take two bytes where the vocabulary allows it, for a smaller shuffle.
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > CACHE_WORDS:
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text, as little-endian numbers of ``kind``."""
+        if len(self.known) > CACHE_WORDS:
             self.known.clear()
-            self.ids.clear()
-        for word, encoding in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.known[word] = len(self.ids)
-            self.ids.append(encoding.ids)
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text."""
-        out = []
+        split = []
         for text in texts:
             if _JOINED_BLANK.search(text):
-                out.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32))
+                split.append([text])
                 continue
             first, *rest = text.split(" ")
-            words = [first, *map(" ".__add__, rest)] if first else list(map(" ".__add__, rest))
-            new = [w for w in dict.fromkeys(words) if w not in self.known]
-            if new:
-                self._learn(new)
-                if len(self.known) == len(new):
-                    self._learn([w for w in dict.fromkeys(words) if w not in self.known])
-            ids = map(self.ids.__getitem__, map(self.known.__getitem__, words))
-            out.append(np.fromiter(itertools.chain.from_iterable(ids), np.uint32))
-        return out
+            split.append([first, *map(" ".__add__, rest)])
+        new = [w for w in set(itertools.chain.from_iterable(split)) if w not in self.known]
+        self.known.update(zip(new, self._encoded(new)))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
-def _encoded(batch: pd.DataFrame, name: str) -> pd.DataFrame:
-    """Each document's packed ids, the end id included."""
+def _encoder(name: str) -> WordEncoder:
+    """This task's encoder for a tokenizer file that Spark has handed out."""
     if name not in _ENCODERS:
         from pyspark import SparkFiles
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _ENCODERS[name] = WordEncoder(SparkFiles.get(name))
-    counts, packed = [], []
-    for ids in _ENCODERS[name].encode([t or "" for t in batch["text"]]):
-        ids = np.append(ids, np.uint32(END_ID))
-        counts.append(len(ids))
-        packed.append(simple8b.encode(ids).tobytes())
-    return pd.DataFrame({"shard": batch["shard"], "doc_id": batch["doc_id"], "n_tokens": counts, "words": packed})
+    return _ENCODERS[name]
+
+
+def _encoded(batch: pd.DataFrame, name: str) -> pd.DataFrame:
+    """Each document's ids, the end id included."""
+    encoder = _encoder(name)
+    end = np.array([END_ID], encoder.kind).tobytes()
+    ids: list[bytes] = []
+    for at in range(0, len(batch), 500):
+        ids += [i + end for i in encoder.encode([t or "" for t in batch["text"].iloc[at : at + 500]])]
+    sizes = np.array([len(i) for i in ids], np.int64) // encoder.kind.itemsize
+    return pd.DataFrame({"shard": batch["shard"].to_numpy(), "doc_id": batch["doc_id"].to_numpy(), "n_tokens": sizes, "ids": ids})
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
@@ -111,7 +110,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
     shard = F.array_position(F.transform(F.array(*map(F.lit, [*bounds, float("inf")])), lambda b: F.col("doc_id") <= b), True) - 1
     encoded = per_batch(
         docs.select(shard.cast("int").alias("shard"), "doc_id", "text"), lambda b: _encoded(b, name),
-        "shard int, doc_id long, n_tokens long, words binary",
+        "shard int, doc_id long, n_tokens long, ids binary",
     )
 
     def blocks(batches):
@@ -122,29 +121,28 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
                     block, start, last = 0, 0, shard
                 for at in range(0, len(part), BLOCK_DOCUMENTS):
                     some = part.iloc[at : at + BLOCK_DOCUMENTS]
-                    sizes = np.array([len(w) // 8 for w in some["words"]])
+                    sizes = some["n_tokens"].to_numpy()
+                    packed = b"".join(some["ids"])
+                    ids = np.frombuffer(packed, f"<u{len(packed) // int(sizes.sum())}")
                     yield pd.DataFrame({
-                        "shard": [shard], "block": [block], "start": [start], "doc_ids": [some["doc_id"].to_numpy()], "n_tokens": [some["n_tokens"].to_numpy()],
-                        "offsets": [np.cumsum(sizes) - sizes], "words": [b"".join(some["words"])],
+                        "shard": [shard], "block": [block], "start": [start], "doc_ids": [some["doc_id"].to_numpy()], "n_tokens": [sizes],
+                        "words": [simple8b.encode(ids).astype("<u8").tobytes()],
                     })
                     block += 1
-                    start += int(some["n_tokens"].sum())
+                    start += int(sizes.sum())
 
     ordered = encoded.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "doc_id")
     ordered.mapInPandas(
-        blocks, "shard int, block int, start long, doc_ids array<long>, n_tokens array<long>, offsets array<long>, words binary"
+        blocks, "shard int, block int, start long, doc_ids array<long>, n_tokens array<long>, words binary"
     ).write.mode("errorifexists").parquet(path)
 
 
 def _digests(batch: pd.DataFrame) -> pd.DataFrame:
     out = []
-    for start, doc_ids, counts, offsets, packed in batch[["start", "doc_ids", "n_tokens", "offsets", "words"]].itertuples(index=False):
-        words = np.frombuffer(packed, np.uint64)
-        ends = np.append(offsets[1:], len(words))
-        for doc, n, a, b in zip(doc_ids, counts, offsets, ends):
-            ids = simple8b.decode(words[a:b], n)
-            out.append((doc, start, n, zlib.crc32(ids.astype("<u4").tobytes())))
-            start += n
+    for start, doc_ids, counts, packed in batch[["start", "doc_ids", "n_tokens", "words"]].itertuples(index=False):
+        ids = simple8b.decode(np.frombuffer(packed, "<u8"), int(counts.sum())).astype("<u4")
+        ends = np.cumsum(counts)
+        out += [(doc, start + end - n, n, zlib.crc32(ids[end - n : end].tobytes())) for doc, n, end in zip(doc_ids, counts, ends)]
     return pd.DataFrame(out, columns=["doc_id", "start", "n_tokens", "ids_crc32"]).astype("int64")
 
 
@@ -160,7 +158,7 @@ def read_token_digests(spark: SparkSession, path: str) -> DataFrame:
     shards["before"] = shards["tokens"].cumsum() - shards["tokens"]
     before = spark.createDataFrame(shards[["shard", "before"]], "shard int, before long")
     placed = files.join(F.broadcast(before), "shard").withColumn("start", F.col("start") + F.col("before"))
-    return per_batch(placed.select("start", "doc_ids", "n_tokens", "offsets", "words"), _digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return per_batch(placed.select("start", "doc_ids", "n_tokens", "words"), _digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def document_token_files(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
