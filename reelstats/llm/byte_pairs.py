@@ -19,7 +19,7 @@ from reelstats.llm.common import documents, per_batch
 #: How the rank files split a text into words that merges don't cross.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words whose ids every task knows; the others are encoded where they stand.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000
 
 _NEVER = 1 << 30
 
@@ -134,11 +134,13 @@ def encode_bytes(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
     literal = rank_map(ranks)
     words = common_words(docs)
-    known = session.materialize(words.select("word", _let(literal, lambda r: merged_ids(F.col("word"), r)).alias("ids")), "known").toPandas()
+    known = session.materialize(words.select("word", _let(literal, lambda r: merged_ids(F.col("word"), r)).alias("ids")), "known")
+    packed = known.select("word", F.array_join(F.col("ids").cast("array<string>"), ",").alias("ids")).toPandas()
     pieces = [token for token, _ in sorted(ranks.items(), key=lambda x: x[1])]
     context = docs.sparkSession.sparkContext
-    number = context.broadcast({w: i for i, w in enumerate(known["word"])})
-    table = context.broadcast(([np.asarray(i, np.int32) for i in known["ids"]], pieces))
+    number = context.broadcast({w: i for i, w in enumerate(packed["word"])})
+    table = context.broadcast(([np.array(i.split(","), "<i4").tobytes() for i in packed["ids"]], pieces))
+    del packed
     pattern = regex.compile(SPLIT)
 
     def split(batch: pd.DataFrame) -> pd.DataFrame:
@@ -156,8 +158,8 @@ def encode_bytes(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         lists, pieces = table.value
         ids, decoded = [], []
         for codes, rare in zip(batch["codes"], batch["rare_ids"]):
-            parts = [lists[c] if c >= 0 else rare[-1 - c] for c in codes.tolist()]
-            ids.append(np.concatenate(parts) if parts else np.empty(0, np.int32))
+            new = [np.asarray(r, "<i4").tobytes() for r in rare]
+            ids.append(np.frombuffer(b"".join([lists[c] if c >= 0 else new[-1 - c] for c in codes.tolist()]), "<i4"))
             decoded.append(b"".join(map(pieces.__getitem__, ids[-1].tolist())))
         return pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "decoded": decoded})
 

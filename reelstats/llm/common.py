@@ -21,13 +21,18 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % 5 == 0
 
 
+#: Rows that a function of ``per_batch`` gets at a time, so that long texts fit in memory.
+ROWS_AT_A_TIME = 1000
+
+
 def per_batch(df: DataFrame, make: Callable, schema: str) -> DataFrame:
-    """Run ``make(pandas frame) -> pandas frame`` over the Arrow batches of each partition."""
+    """Run ``make(pandas frame) -> pandas frame`` over slices of each partition."""
     session.ship_package(df.sparkSession)
 
     def run(batches):
         for batch in batches:
-            yield make(batch)
+            for at in range(0, len(batch), ROWS_AT_A_TIME):
+                yield make(batch.iloc[at : at + ROWS_AT_A_TIME])
 
     return df.mapInPandas(run, schema)
 

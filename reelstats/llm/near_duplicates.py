@@ -102,8 +102,11 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, name: str) -> DataFrame:
     return session.materialize(per_batch(joined, _similar, "a long, b long"), f"{name}-links")
 
 
-def _agreeing(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of one comparison task, from different components, with enough equal minima."""
+def _agreeing(rows: pd.DataFrame, best_only: bool) -> pd.DataFrame:
+    """Pairs of one comparison task, from different components, with enough equal minima.
+
+    With ``best_only``, each document brings its best pair.
+    """
     sides = {left: part for left, part in rows.groupby("is_left")}
     found = []
     if len(sides) == 2:
@@ -112,12 +115,14 @@ def _agreeing(rows: pd.DataFrame) -> pd.DataFrame:
         ids, components = right["doc_id"].to_numpy(), right["component"].to_numpy()
         for doc, component, signature in sides[True][["doc_id", "component", "signature"]].itertuples(index=False):
             equal = (matrix == np.frombuffer(signature, np.uint8)).sum(axis=1)
-            for other in ids[(equal >= LEAST_AGREEMENT) & (components != component)]:
+            equal[components == component] = 0
+            at = np.flatnonzero(equal >= LEAST_AGREEMENT)
+            for other in ids[at[equal[at].argmax()]][None] if best_only and len(at) else ids[at]:
                 found.append((max(doc, other), min(doc, other)))
     return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
 
 
-def _missed_pairs(buckets: DataFrame, components: DataFrame, signed: DataFrame) -> DataFrame:
+def _missed_pairs(buckets: DataFrame, components: DataFrame, signed: DataFrame, best_only: bool) -> DataFrame:
     """Pairs that share a bucket, lie in different components and may still be similar.
 
     In each bucket, the documents outside its largest component are compared with all of it, in
@@ -146,7 +151,9 @@ def _missed_pairs(buckets: DataFrame, components: DataFrame, signed: DataFrame)
         *columns, F.explode(F.sequence(F.lit(0), F.ceil(F.col("n") / CELL_ROWS) - 1)).alias("i"), own_left.alias("j"),
         F.lit(True).alias("is_left"),
     )
-    return right.union(left).groupBy("bucket", "i", "j").applyInPandas(_agreeing, "a long, b long").distinct()
+    return right.union(left).groupBy("bucket", "i", "j").applyInPandas(
+        lambda rows: _agreeing(rows, best_only), "a long, b long"
+    ).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -159,7 +166,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Equal sets are one class from the start. Each class then meets the smallest class with
     which it shares a MinHash bucket, which joins large groups of copies without listing
-    their pairs. Only buckets that still mix components are searched for further links. All
+    their pairs. Buckets that still mix components are searched
+    for further links, in the end in full. All
     links are confirmed on full sets. A pair exactly at the limit shares a bucket with
     probability 0.99998.
     """
@@ -174,8 +182,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     buckets = session.materialize(members.join(shared.select("bucket", "first"), "bucket"), "buckets")
     nearest = buckets.groupBy("doc_id").agg(F.min("first").alias("b")).where("b < doc_id")
     links = _confirmed(nearest.select(F.col("doc_id").alias("a"), "b"), docs, "nearest")
-    missed = _missed_pairs(buckets.select("doc_id", "bucket"), connected_components(links), firsts)
-    components = connected_components(links.union(_confirmed(missed, docs, "missed")))
+    buckets = buckets.select("doc_id", "bucket")
+    # Best pairs first: they join large families, which leaves few pairs for the full search.
+    for best_only in (True, True, False):
+        missed = _missed_pairs(buckets, connected_components(links), firsts, best_only)
+        links = links.union(_confirmed(missed, docs, "missed"))
+    components = connected_components(links)
     named = classes.join(components, classes["doc_id"] == components["node"], "left").select(
         "same", F.coalesce("component", "doc_id").alias("component_id")
     )
