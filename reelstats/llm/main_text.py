@@ -81,7 +81,7 @@ def page_runs(page: str) -> list[tuple[str, str, str, bool]]:
 
 def default_weight(kind: str, section: str, aside: bool) -> float:
     """Weight of a word or tag that the labelled pages don't show."""
-    return (-1.0 if aside else 1.0) if kind == "text" else -0.5
+    return 1.0 if kind == "text" and not aside else -0.1
 
 
 def main_text(page: str | None, weights: dict[tuple[str, str], float]) -> str:
@@ -115,11 +115,10 @@ def _counted(batch: pd.DataFrame) -> pd.DataFrame:
     counts: Counter = Counter()
     for page in batch["html"]:
         depth = 0
-        runs = page_runs(page)
-        for i, (kind, what, section, aside) in enumerate(runs):
+        for kind, what, section, _ in page_runs(page) if page else []:
             if kind == "tag" and what == "article":
                 depth = int(section.startswith("article"))
-            inside = depth > 0 and not aside
+            inside = depth > 0
             counts[kind, section if kind == "text" else what, inside] += len(what.split()) if kind == "text" else 1
     return pd.DataFrame([(*k, n) for k, n in counts.items()], columns=["kind", "name", "inside", "n"])
 

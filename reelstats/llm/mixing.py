@@ -39,8 +39,8 @@ def fair_schedule(blocks: dict, weights: dict) -> list[tuple]:
         waiting = [(0, i, s, 0) for i, s in enumerate(active)]
         ready: list[tuple] = []
         heapq.heapify(waiting)
-        slot, exhausted = 0, None
-        while exhausted is None:
+        slot, running = 0, True
+        while running:
             while waiting and waiting[0][0] <= slot:
                 _, i, s, k = heapq.heappop(waiting)
                 heapq.heappush(ready, (ceil((k + 1) / share[s]), i, s, k))
@@ -50,8 +50,8 @@ def fair_schedule(blocks: dict, weights: dict) -> list[tuple]:
             slot += 1
             heapq.heappush(waiting, (int((k + 1) / share[s]), i, s, k + 1))
             if done[s] == blocks[s]:
-                exhausted = s
-        active.remove(exhausted)
+                active.remove(s)
+                running = False
     return order
 
 
