@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,10 +59,15 @@ def anti_join_removed(spark: SparkSession, folder: str) -> DataFrame:
 def merge_new_ratings(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
     """Upsert the valid feed into the rating table; one row per rating key.
 
-    The quarantine of invalid lines is written first; the merged table is then written as a
-    new committed version under ``table_root`` (a new folder in the shared checkpoint folder
-    when not given) and read back.
+    The merge starts from the last committed version under ``table_root``, or from the stored
+    ratings when there is none, so feeds merged in turn add up. The quarantine of invalid lines
+    is written first, to a new folder in ``quarantine`` under the root; the merged table is then
+    written as a new committed version and read back. Without ``table_root``, the root is a new
+    folder in the shared checkpoint folder.
     """
-    materialize(rejected_feed_lines(parsed_feed(spark, folder)), "quarantine")
-    root = table_root or scratch_path(spark, "rating-table")
-    return feed_merge.write_merged(tables.ratings(spark, folder), valid_feed(spark, folder), root)
+    root = (table_root or scratch_path(spark, "rating-table")).rstrip("/")
+    rejected = rejected_feed_lines(parsed_feed(spark, folder))
+    materialize(rejected, "quarantine", path=f"{root}/quarantine/{uuid.uuid4().hex[:12]}")
+    current = feed_merge.read_current(spark, root)
+    stored = tables.ratings(spark, folder) if current is None else current
+    return feed_merge.write_merged(stored, valid_feed(spark, folder), root)

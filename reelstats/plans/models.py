@@ -26,7 +26,6 @@ from reelstats.operators import effects as fx
 from reelstats.operators import regression as rg
 from reelstats.operators.enrich import enrich
 from reelstats.operators.profile import value_summary
-from reelstats.operators.smoothing import curves_by_group
 from reelstats.plans.common import new_feed_ratings, parsed_movies
 from reelstats.plans.splits import model_splits, written_wide
 from reelstats.session import append_rows, materialize, scratch_path
@@ -39,8 +38,6 @@ LAMBDA_GRID = tuple(1 + 0.25 * i for i in range(21))
 # Local regression of rating on movie id: span and degree.
 LOESS_SPAN = 0.5
 LOESS_DEGREE = 1
-# A local fit over at most this many distinct x values runs in one task.
-ONE_TASK_POINTS = 200_000
 
 # Keys of the sixteen additive models, in fitting order.
 ADDITIVE_MODELS: dict[int, tuple[str, ...]] = {
@@ -138,9 +135,11 @@ def _sweep(train: DataFrame, scored: DataFrame, lambdas=LAMBDA_GRID) -> list[tup
     return [(lam, row[n]) for lam, n in zip(lambdas, names)]
 
 
-def best_of_sweep(curve: list[tuple[float, float | None]]) -> tuple[float, float]:
-    """The lambda with the smallest RMSE, ties to the smaller lambda."""
+def best_of_sweep(curve: list[tuple[float, float | None]]) -> tuple[float | None, float | None]:
+    """The lambda with the smallest RMSE, ties to the smaller lambda; nulls when no lambda has one."""
     valid = [(r, lam) for lam, r in curve if r is not None]
+    if not valid:
+        return None, None
     rmse, lam = min(valid)
     return lam, rmse
 
@@ -158,22 +157,19 @@ def local_curve(train: DataFrame) -> "LocalCurve":
 class LocalCurve:
     """A local regression of rating on movie id, evaluated at evenly spaced points.
 
-    The rows reduce to one weighted point per distinct movie id. When there are at most
-    ``ONE_TASK_POINTS`` of them (the catalogue bounds them), the curve is fitted in one pandas
-    task; beyond that, by the distributed plan of ``operators.regression.local_fit``.
+    The rows reduce to one weighted point per distinct movie id, which the distributed plan of
+    ``operators.regression.local_fit`` fits. A point without a movie in its window has a null fit.
     """
 
     def __init__(self, train: DataFrame, span: float = LOESS_SPAN, degree: int = LOESS_DEGREE,
                  count: int = rg.DEFAULT_POINTS):
         points = materialize(rg.reduce_points(train, "movie_id", "rating"), "loess-points")
-        bounds = points.agg(F.min("x"), F.max("x"), F.count(F.lit(1))).collect()[0]
+        bounds = points.agg(F.min("x"), F.max("x")).collect()[0]
         self.lo, self.hi, self.count = bounds[0], bounds[1], count
-        if bounds[2] <= ONE_TASK_POINTS:
-            grouped = points.withColumn("replicate", F.lit(0))
-            curve = curves_by_group(grouped, span, degree, float(self.lo), float(self.hi), count).drop("replicate")
-        else:
-            curve = rg.local_fit(points, rg.even_points(self.lo, self.hi, count), span, degree)
-        self.curve = materialize(curve.select("point", "x", "fit"), "loess-curve")
+        at = rg.even_points(self.lo, self.hi, count)
+        fitted = rg.local_fit(points, at, span, degree).select("point", F.nanvl("fit", F.lit(None).cast("double")).alias("fit"))
+        every = train.sparkSession.createDataFrame([(i, float(x)) for i, x in enumerate(at)], "point int, x double")
+        self.curve = materialize(every.join(fitted, "point", "left").select("point", "x", "fit"), "loess-curve")
 
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         return rg.interpolate(df, "movie_id", self.curve, self.lo, self.hi, self.count, name)
@@ -284,7 +280,8 @@ def _validate(spark: SparkSession, folder: str, lam: float) -> DataFrame:
         F.count_if(F.col("prediction").isNull()).alias("unscored_rows"),
     ).collect()[0]
     schema = "model_id int, method string, rmse double, delta_model_target double, unscored_rows bigint"
-    data = [(20, method_name(20), row["rmse"], row["rmse"] - TARGET_RMSE, row["unscored_rows"])]
+    delta = None if row["rmse"] is None else row["rmse"] - TARGET_RMSE
+    data = [(20, method_name(20), row["rmse"], delta, row["unscored_rows"])]
     result = round_doubles(spark.createDataFrame(data, schema))
     append_rows(result.select(*LEADERBOARD_SCHEMA.fieldNames()), written.board_path)
     return result
@@ -313,26 +310,24 @@ def fit_movie_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Each movie's mean deviation from the overall mean rating, with its row count and mu."""
     model = fx.fit_effects(_wide(spark, folder), ["movie"])
     t = model.stages[0].table
-    return round_doubles(
-        t.select(F.col("_k").alias("movie_id"), "n", F.col("e0").alias("effect_movie"), F.lit(model.mu).alias("mu"))
-    )
+    return t.select(F.col("_k").alias("movie_id"), "n", F.col("e0").alias("effect_movie"), F.lit(model.mu).alias("mu"))
 
 
 def fit_user_after_movie_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's mean residual after the movie effect."""
     model = fx.fit_effects(_wide(spark, folder), ["movie", "user"])
     t = model.stages[1].table
-    return round_doubles(t.select(F.col("_k").alias("user_id"), "n", F.col("e0").alias("effect_user")))
+    return t.select(F.col("_k").alias("user_id"), "n", F.col("e0").alias("effect_user"))
 
 
 def fit_five_key_effects(spark: SparkSession, folder: str) -> DataFrame:
     """The five sequential effects (movie, user, genres, release year, rating year) in long form."""
-    return round_doubles(fx.effects_long(fx.fit_effects(_wide(spark, folder), fx.FIVE_KEYS)))
+    return fx.effects_long(fx.fit_effects(_wide(spark, folder), fx.FIVE_KEYS))
 
 
 def fit_regularized_effects(spark: SparkSession, folder: str, lam: float = FINAL_LAMBDA) -> DataFrame:
     """The five regularized effects at ``lam`` with the per-key shrink rules, in long form."""
-    return round_doubles(fx.effects_long(fit_regularized(_wide(spark, folder), (lam,))))
+    return fx.effects_long(fit_regularized(_wide(spark, folder), (lam,)))
 
 
 def in_sample_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,14 +365,21 @@ def _known_new_rows(spark: SparkSession, folder: str, train: DataFrame) -> DataF
 def lambda_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """RMSE on the new ratings of the regularized model for lambda 1, 1.25, ..., 6."""
     curve = sweep(_wide(spark, folder), known_new_rows(spark, folder))
-    return round_doubles(spark.createDataFrame(curve, "lambda double, rmse double"))
+    return spark.createDataFrame(curve, "lambda double, rmse double")
+
+
+def held_out_lambda_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """RMSE on the test split for every lambda of the sweep, and which lambda it selects."""
+    s = model_splits(spark, folder)
+    curve = sweep(s.train, s.test)
+    best, _ = best_of_sweep(curve)
+    return spark.createDataFrame([(lam, rmse, lam == best) for lam, rmse in curve], "lambda double, rmse double, best boolean")
 
 
 def best_lambda(spark: SparkSession, folder: str) -> DataFrame:
     """The lambda of the sweep with the lowest RMSE, ties to the smaller lambda."""
     curve = sweep(_wide(spark, folder), known_new_rows(spark, folder))
-    lam, rmse = best_of_sweep([(lam, None if r is None else round(r, 6)) for lam, r in curve])
-    return spark.createDataFrame([(lam, rmse)], "lambda double, rmse double")
+    return spark.createDataFrame([best_of_sweep(curve)], "lambda double, rmse double")
 
 
 def new_ratings_board(spark: SparkSession, folder: str) -> WrittenBoard:
@@ -476,7 +478,7 @@ def loess_new_ratings_rmse(spark: SparkSession, folder: str) -> DataFrame:
     curve = local_curve(_wide(spark, folder))
     scored = curve.predict(known_new_rows(spark, folder))
     err = F.pow(F.col("rating") - F.col("prediction"), 2)
-    return round_doubles(scored.agg(F.sqrt(F.avg(err)).alias("rmse"), F.count(F.lit(1)).alias("n")))
+    return round_doubles(scored.agg(F.sqrt(F.avg(err)).alias("rmse"), F.count("prediction").alias("n")))
 
 
 def bootstrap_metrics(spark: SparkSession, folder: str, resamples: int = bs.RESAMPLES) -> DataFrame:

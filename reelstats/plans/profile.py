@@ -323,3 +323,11 @@ def profile_dev_set(spark: SparkSession, folder: str) -> DataFrame:
         table = materialize(df, f"profile-{name}")
         written.append((name, table.count(), table.inputFiles()[0].rsplit("/", 1)[0] if table.inputFiles() else ""))
     return spark.createDataFrame(written, "analysis string, n_rows bigint, path string")
+
+
+def half_star_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of half-star ratings per rating year; it shows when the rating scale changed."""
+    half = F.count_if(F.col("rating") != F.floor("rating"))
+    return rated(spark, folder).groupBy("rating_year").agg(
+        F.count(F.lit(1)).alias("n"), half.alias("n_half"), (half / F.count(F.lit(1))).alias("share")
+    )

@@ -384,18 +384,18 @@ def _effects(
 
 def _effects_long(keys: list[tuple[str, str]]) -> str:
     return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS key, CAST(k AS VARCHAR) AS value, n, round(b, 6) + 0.0 AS effect FROM eff_{name}"
+        f"SELECT '{name}' AS key, CAST(k AS VARCHAR) AS value, n, b AS effect FROM eff_{name}"
         for name, _ in keys
     )
 
 
 MOVIE_EFFECTS_SQL = f"""WITH {ENRICHED},
 {_effects(_EFFECT_KEYS[:1], 0, {})}
-SELECT k AS movie_id, n, round(b, 6) + 0.0 AS effect_movie, round((SELECT mu FROM mu), 6) AS mu FROM eff_movie"""
+SELECT k AS movie_id, n, b AS effect_movie, (SELECT mu FROM mu) AS mu FROM eff_movie"""
 
 USER_AFTER_MOVIE_EFFECTS_SQL = f"""WITH {ENRICHED},
 {_effects(_EFFECT_KEYS[:2], 0, {})}
-SELECT k AS user_id, n, round(b, 6) + 0.0 AS effect_user FROM eff_user"""
+SELECT k AS user_id, n, b AS effect_user FROM eff_user"""
 
 FIVE_KEY_EFFECTS_SQL = f"""WITH {ENRICHED},
 {_effects(_EFFECT_KEYS, 0, {})}
@@ -480,8 +480,8 @@ LAMBDA_SWEEP_SQL = f"""{_SWEEP}
 SELECT CAST("lambda" AS DOUBLE) AS "lambda", rmse FROM sweep"""
 
 BEST_LAMBDA_SQL = f"""{_SWEEP}
-SELECT CAST("lambda" AS DOUBLE) AS "lambda", round(rmse, 6) AS rmse FROM sweep WHERE rmse IS NOT NULL
-ORDER BY round(rmse, 6), "lambda" LIMIT 1"""
+SELECT CAST("lambda" AS DOUBLE) AS "lambda", rmse FROM sweep WHERE rmse IS NOT NULL
+ORDER BY rmse, "lambda" LIMIT 1"""
 
 
 # The linear model of rating on the ids as numbers: the normal equations of two regressors.
@@ -612,3 +612,11 @@ UNION ALL SELECT 'returned_to_dev', count(*) FROM h1 WHERE drawn AND split = 'de
 UNION ALL SELECT 'train', count(*) FROM h2 WHERE split = 'train'
 UNION ALL SELECT 'test', count(*) FROM h2 WHERE split = 'test'
 UNION ALL SELECT 'dropped_from_test', count(*) FROM h2 WHERE split IS NULL"""
+
+
+# Ratings per UTC year of rating, and how many of them are not whole stars.
+HALF_STARS_BY_YEAR_SQL = """
+SELECT CAST(year(make_timestamp(ts * 1000000)) AS INTEGER) AS rating_year, count(*) AS n,
+       count(*) FILTER (rating <> floor(rating)) AS n_half,
+       count(*) FILTER (rating <> floor(rating)) / count(*) AS share
+FROM (SELECT DISTINCT user_id, movie_id, ts, rating FROM ratings WHERE rating IS NOT NULL) GROUP BY 1"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators import splits as sp
 from reelstats.plans.common import rated, unique_ratings
-from reelstats.session import materialize
+from reelstats.session import folder_state, materialize
 
 HOLDOUT_SEED = 1
 TEST_SEED = 2
@@ -48,8 +48,8 @@ _WIDE: dict[tuple, DataFrame] = {}
 
 
 def written_wide(spark: SparkSession, folder: str) -> DataFrame:
-    """The wide table without null ratings, written once per session and folder."""
-    token = (id(spark), folder)
+    """The wide table without null ratings, written once per session and state of the folder."""
+    token = (id(spark), folder, folder_state(spark, folder))
     if token not in _WIDE:
         _WIDE[token] = materialize(rated(spark, folder), "wide")
     return _WIDE[token]
@@ -58,8 +58,8 @@ def written_wide(spark: SparkSession, folder: str) -> DataFrame:
 def model_splits(
     spark: SparkSession, folder: str, holdout_seed: int = HOLDOUT_SEED, test_seed: int = TEST_SEED
 ) -> ModelSplits:
-    """Build (once per session, folder and seeds) and return the written split tables."""
-    token = (id(spark), folder, holdout_seed, test_seed)
+    """Build (once per session, state of the folder and seeds) and return the written split tables."""
+    token = (id(spark), folder, folder_state(spark, folder), holdout_seed, test_seed)
     if token in _SPLITS:
         return _SPLITS[token]
     wide = written_wide(spark, folder)

@@ -90,7 +90,7 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES)
     return F.broadcast(df) if estimated_bytes(df, rows) <= max_bytes else df
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -101,7 +101,7 @@ def ship_package(spark: SparkSession) -> None:
     ``addPyFile``; Spark distributes the file to every executor.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     package = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(package)
@@ -113,7 +113,7 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     archive.write(full, os.path.relpath(full, parent))
     sc.addPyFile(path)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -128,6 +128,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_state(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and times of all files under ``path``; it differs once any of them changes."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return ()
+    files, state = fs.listFiles(p, True), []
+    while files.hasNext():
+        status = files.next()
+        state.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(state))
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (none when it does not exist)."""
     p, fs = _fs(spark, path)
