@@ -22,6 +22,7 @@ STEPS = 4
 #: Groups with fewer passing documents than this use the estimate of their language, or of all.
 MIN_GROUP = 200
 #: Squared Mahalanobis distance (with consistent scale) beyond which a document is rejected.
+#: Set by labelled documents: good ones reached 28, bad ones began at 37.
 #: Of normal data with six dimensions, about seven documents in a million lie beyond it.
 CUTOFF = 34.0
 #: Distances are counted in steps of 1 % when the core's limit is sought.
