@@ -2,37 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats import session
 from reelstats.llm.common import documents
+from reelstats.llm.near_duplicates import near_duplicate_groups
 
 #: Leading words that lead to a leaf of the tree, below the number of words.
 LEADING_WORDS = 3
-#: A template recurs when at least this many documents of different kin have it ...
+#: A template recurs when at least this many documents have it that are not copies of each other.
 MIN_DOCUMENTS = 3
-#: ... and when its documents have at least this many kins each, on average.
-LEAST_KINS = 0.25
 #: Share of a line's words that its template must keep; else the line stands for itself.
 LEAST_FIXED = 0.7
 
 
+def _content() -> Column:
+    """What stands for a document's text: exact copies have it in common."""
+    return F.xxhash64("text").alias("content")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line that isn't blank: its place, its leaf, and its document's kin.
+    """One row per line that isn't blank: its place, its leaf, and a hash of its document's text.
 
     Numbers are variable fields from the start: every run of digits becomes ``0``. Blanks
-    separate words. ``kin`` is the least hash of the document's other lines, which copies share.
+    separate words.
     """
-    split = docs.where("text is not null").select("doc_id", F.split("text", "\n").alias("lines"))
-    least = F.slice(F.array_sort(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))), 1, 2)
-    kin = F.when(F.xxhash64("line") == F.get("least", F.lit(0)), F.get("least", F.lit(1))).otherwise(F.get("least", F.lit(0)))
-    rows = split.select("doc_id", least.alias("least"), F.posexplode("lines").alias("line_no", "line")).select(
-        "doc_id", "line_no", F.coalesce(kin, F.lit(0)).alias("kin"), F.trim(F.regexp_replace("line", "[0-9]+", "0")).alias("line")
-    ).where("line <> ''")
+    split = docs.where("text is not null").select("doc_id", _content(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    rows = split.withColumn("line", F.trim(F.regexp_replace("line", "[0-9]+", "0"))).where("line <> ''")
     n_words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     leaf = F.xxhash64(n_words, F.substring_index("line", " ", LEADING_WORDS))
-    return rows.select("doc_id", "line_no", "kin", leaf.alias("leaf"), F.xxhash64("line").alias("own"), n_words.alias("n_words"), "line")
+    return rows.select("doc_id", "line_no", "content", leaf.alias("leaf"), F.xxhash64("line").alias("own"), n_words.alias("n_words"), "line")
 
 
 def _templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -55,24 +55,39 @@ def _templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _recurring(holders: DataFrame, docs: DataFrame) -> DataFrame:
+    """The templates that enough documents have, each group of near duplicates counted once.
+
+    ``holders`` has ``template`` and ``content``. Only texts with a template that enough
+    different texts have are compared with each other.
+    """
+    common = holders.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS).select("template")
+    common = session.broadcast_if_small(session.materialize(common, "common"))
+    holders = session.materialize(holders.join(common, "template", "left_semi"), "holders")
+    compared = session.broadcast_if_small(session.materialize(holders.select("content").distinct(), "compared"))
+    texts = docs.where("text is not null").select(_content(), "text").join(compared, "content", "left_semi").dropDuplicates(["content"])
+    groups = near_duplicate_groups(session.materialize(texts.withColumnRenamed("content", "doc_id"), "texts"))
+    groups = session.materialize(groups.select(F.col("doc_id").alias("content"), "component_id"), "groups")
+    counted = holders.join(session.broadcast_if_small(groups), "content").select("template", "component_id").distinct()
+    return counted.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS).select("template")
+
+
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """Find the lines whose template recurs across documents.
 
     ``docs`` has ``doc_id`` and ``text``. Returns ``doc_id`` and ``line_no`` (from 0) of each.
     A template recurs if at least ``MIN_DOCUMENTS`` documents have it that are not copies of each
-    other. Copies, near ones included, mostly share their kin; so the lines of a document that
-    was copied many times don't count as recurring.
+    other. Documents of one near-duplicate group are copies and count once, however many there
+    are; so the lines of a document that was copied many times don't recur for that alone, and
+    its copies don't hide a line that other documents share with it.
     """
     lines = session.materialize(_lines(docs).drop("line", "n_words"), "lines")
     general = session.materialize(_templates(docs, lines), "templates")
-    named = lines.select("doc_id", "line_no", "kin", "leaf", "own").join(session.broadcast_if_small(general), ["leaf", "own"], "left").withColumn(
+    named = lines.join(session.broadcast_if_small(general), ["leaf", "own"], "left").withColumn(
         "template", F.coalesce("general", F.xxhash64("leaf", "own"))
     )
-    kins = named.groupBy("template", "doc_id").agg(F.min("kin").alias("kin")).groupBy("template", "kin").agg(F.count("*").alias("documents"))
-    recurring = kins.groupBy("template").agg(F.count("*").alias("kins"), F.sum("documents").alias("documents")).where(
-        (F.col("kins") >= MIN_DOCUMENTS) & (F.col("kins") >= LEAST_KINS * F.col("documents"))
-    )
-    return named.join(session.broadcast_if_small(session.materialize(recurring.select("template"), "recurring")), "template", "left_semi").select("doc_id", "line_no")
+    recurring = session.materialize(_recurring(named.select("template", "content").distinct(), docs), "recurring")
+    return named.join(session.broadcast_if_small(recurring), "template", "left_semi").select("doc_id", "line_no")
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:

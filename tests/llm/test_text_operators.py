@@ -140,6 +140,16 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(found[i]["text"] == t for i, t in enumerate(ODD_TEXTS))
 
 
+def test_copies_of_one_document_do_not_hide_a_shared_line(spark):
+    footer = "Read more on our shared footer page"
+    own = [f"{some_text(i, 60)}\n{some_text(i + 50, 30)}" for i in range(10)]
+    words = own[0].split(" ")
+    copies = [" ".join([*words[:i], "edit", *words[i + 1 :]]) for i in range(4)] + [own[0]] * 60
+    rows = [(1000 + i, f"{text}\n{footer}", "en", "s", "x") for i, text in enumerate(own + copies)]
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert found == {1000 + i: text for i, text in enumerate(own + copies)}
+
+
 def test_mix_keeps_each_source_within_a_block_of_its_share():
     order = mixing.fair_schedule({"a": 50, "b": 30, "c": 20}, {"a": 5, "b": 3, "c": 2})
     for share, source in ((0.5, "a"), (0.3, "b"), (0.2, "c")):
