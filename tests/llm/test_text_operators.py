@@ -150,6 +150,14 @@ def test_copies_of_one_document_do_not_hide_a_shared_line(spark):
     assert found == {1000 + i: text for i, text in enumerate(own + copies)}
 
 
+def test_blank_lines_and_shared_blocks_do_not_hide_shared_lines(spark):
+    block = "\n".join(some_text(900 + i, 5) for i in range(6))
+    own = {1000 + i: f"{some_text(i, 60)}\n\n" for i in range(40)}
+    rows = [(doc, f"{text}\n{block}", "en", "s", "x") for doc, text in own.items()]
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert found == own
+
+
 def test_mix_keeps_each_source_within_a_block_of_its_share():
     order = mixing.fair_schedule({"a": 50, "b": 30, "c": 20}, {"a": 5, "b": 3, "c": 2})
     for share, source in ((0.5, "a"), (0.3, "b"), (0.2, "c")):
