@@ -89,6 +89,22 @@ def _encoded(batch: pd.DataFrame, name: str) -> pd.DataFrame:
     return pd.DataFrame({"shard": batch["shard"].to_numpy(), "doc_id": batch["doc_id"].to_numpy(), "n_tokens": sizes, "ids": ids})
 
 
+def _places(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each number, the word that holds it and how many numbers of that word precede it."""
+    counts = simple8b.COUNTS[(words >> np.uint64(60)).astype(np.int64)]
+    firsts = np.cumsum(counts) - counts
+    offsets = np.searchsorted(firsts, starts, "right") - 1
+    return offsets, starts - firsts[offsets]
+
+
+def document_ids(block, at: int) -> np.ndarray:
+    """Ids of the document at place ``at`` of a block, from its own words alone."""
+    first, skip, n = block["offsets"][at], block["skips"][at], block["n_tokens"][at]
+    last = block["offsets"][at + 1] + 1 if at + 1 < len(block["offsets"]) else None
+    words = np.frombuffer(block["words"], "<u8")[first:last]
+    return simple8b.decode(words, skip + n)[skip:]
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
     """Encode every document and write the ids to ``path`` in ascending order of ``doc_id``.
 
@@ -97,8 +113,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
     ``END_ID``; text that looks like a special token is ordinary text.
 
     The files are Parquet. A row is a block of documents: ``shard`` and ``block`` (both in
-    order of ``doc_id``), ``doc_ids``, ``n_tokens`` per document, ``offsets`` (the word at which
-    each document starts), ``start`` (ids of the shard before the block) and ``words``, the Simple-8b words of all of them, little-endian.
+    order of ``doc_id``), ``doc_ids``, ``n_tokens`` per document, ``offsets`` (the word in which
+    each document starts), ``skips`` (ids of earlier documents in that word), ``start`` (ids of the shard before the block) and ``words``, the Simple-8b words of all of them, little-endian.
     Only packed ids are shuffled, by ranges of ``doc_id`` that hold equally many rows.
     """
     spark = docs.sparkSession
@@ -123,17 +139,18 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
                     some = part.iloc[at : at + BLOCK_DOCUMENTS]
                     sizes = some["n_tokens"].to_numpy()
                     packed = b"".join(some["ids"])
-                    ids = np.frombuffer(packed, f"<u{len(packed) // int(sizes.sum())}")
+                    words = simple8b.encode(np.frombuffer(packed, f"<u{len(packed) // int(sizes.sum())}"))
+                    offsets, skips = _places(words, np.cumsum(sizes) - sizes)
                     yield pd.DataFrame({
                         "shard": [shard], "block": [block], "start": [start], "doc_ids": [some["doc_id"].to_numpy()], "n_tokens": [sizes],
-                        "words": [simple8b.encode(ids).astype("<u8").tobytes()],
+                        "offsets": [offsets], "skips": [skips], "words": [words.astype("<u8").tobytes()],
                     })
                     block += 1
                     start += int(sizes.sum())
 
     ordered = encoded.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "doc_id")
     ordered.mapInPandas(
-        blocks, "shard int, block int, start long, doc_ids array<long>, n_tokens array<long>, words binary"
+        blocks, "shard int, block int, start long, doc_ids array<long>, n_tokens array<long>, offsets array<long>, skips array<long>, words binary"
     ).write.mode("errorifexists").parquet(path)
 
 

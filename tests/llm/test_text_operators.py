@@ -51,6 +51,16 @@ def test_token_files_equal_whole_text_encoding(spark, tmp_path):
         start += len(ids)
 
 
+def test_each_document_of_a_token_file_is_decoded_alone(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(odd_documents(spark), path, str(tmp_path / "ids"))
+    tokenizer = token_files.WordEncoder(path).tokenizer
+    for block in spark.read.parquet(str(tmp_path / "ids")).collect():
+        for at, doc in enumerate(block["doc_ids"]):
+            wanted = [*tokenizer.encode(ODD_TEXTS[doc] or "", add_special_tokens=False).ids, 2]
+            assert token_files.document_ids(block, at).tolist() == wanted
+
+
 def test_byte_pairs_equal_tiktoken(spark):
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
