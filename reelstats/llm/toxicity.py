@@ -25,12 +25,31 @@ STEP = 1.5
 #: Word weights that a task remembers before it starts anew.
 CACHE_WORDS = 300_000
 
+#: Words longer than this are cut into overlapping pieces, so that a clean stretch of a long run
+#: of letters doesn't dilute a toxic one.
+LONG_WORD = 64
+PIECE, PIECE_STEP = 24, 8
+
 _WORDS = re.compile(r"\w+")
 
 
+def words_of(text: str | None) -> list[str]:
+    """Lower-cased words of a text, very long ones in pieces."""
+    words = _WORDS.findall(text.lower()) if text else []
+    if not words or max(map(len, words)) <= LONG_WORD:
+        return words
+    out: list[str] = []
+    for word in words:
+        if len(word) <= LONG_WORD:
+            out.append(word)
+        else:
+            out += [word[i : i + PIECE] for i in range(0, len(word) - PIECE + PIECE_STEP, PIECE_STEP)]
+    return out
+
+
 def subwords(word: str) -> list[int]:
     """Embedding rows of a word and of its character n-grams of length 3 to 6."""
-    marked = f"<{word[:64]}>"
+    marked = f"<{word}>"
     parts = {marked} | {marked[i : i + n] for n in (3, 4, 5, 6) for i in range(len(marked) - n + 1)}
     return [zlib.crc32(p.encode("utf-8", "surrogatepass")) % SUBWORD_ROWS for p in sorted(parts)]
 
@@ -63,7 +82,7 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         """Probability that the most toxic passage of the text is toxic."""
-        words = _WORDS.findall(text.lower()) if text else []
+        words = words_of(text)
         logit = self.bias
         if words:
             get = self.known.get
@@ -75,7 +94,7 @@ class ToxicityModel:
 def learn_model(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     """Fit embeddings and softmax together by gradient steps on each document's top passage."""
     number: dict[str, int] = {}
-    docs = [np.array([number.setdefault(w, len(number)) for w in _WORDS.findall((t or "").lower())], np.int64) for t in texts]
+    docs = [np.array([number.setdefault(w, len(number)) for w in words_of(t)], np.int64) for t in texts]
     keep = [i for i, d in enumerate(docs) if len(d)]
     docs, labels = [docs[i] for i in keep], np.asarray(labels, float)[keep]
     random = np.random.Generator(np.random.PCG64(7))

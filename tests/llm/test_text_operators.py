@@ -127,6 +127,9 @@ def test_toxicity_learns_words_and_their_misspellings():
     assert np.mean([model.score(some_text(i) + " you grumblefooot") >= 0.5 for i in range(1000, 1050)]) > 0.9
     assert np.mean([model.score(some_text(i)) >= 0.5 for i in range(1000, 1050)]) < 0.1
     assert 0 <= model.score(None) <= 1
+    joined = [some_text(i, 30).replace(" ", "_") for i in range(1000, 1050)]
+    assert np.mean([model.score(f"{x}_grumblefoot_{x}") >= 0.5 for x in joined]) > 0.9
+    assert np.mean([model.score(f"{x}_{x}") >= 0.5 for x in joined]) < 0.1
 
 
 def test_main_text_leaves_out_what_is_not_article(spark):
