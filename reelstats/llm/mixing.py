@@ -108,21 +108,19 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None)
     )
 
 
+def _ordered(docs: DataFrame) -> DataFrame:
+    """All rows with their places, moved so that consecutive files hold consecutive positions."""
+    rows = docs.count()
+    parts = max(1, min(-(-rows // 2000), 10_000))
+    part = F.floor(F.col("position") * parts / max(rows, 1)).cast("int")
+    return mix_sources(docs).repartitionById(parts, part).sortWithinPartitions("position")
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Place of every document of the ``documents`` table in the mix."""
-    return mix_sources(documents(spark, folder).select("doc_id", "source"))
+    """The ``documents`` table in the order of the mix, with the place of every document."""
+    return _ordered(documents(spark, folder))
 
 
 def in_mixed_order(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents in the order of the mix: consecutive files hold consecutive positions."""
-    places = session.materialize(mix_sources(docs.select("doc_id", "source")).select("doc_id", "position"), "places")
-    rows = places.count()
-    parts = max(1, min(-(-rows // 2000), 10_000))
-    part = F.floor(F.col("position") * parts / max(rows, 1)).cast("int")
-    first = places.groupBy("doc_id").agg(F.min("position").alias("position"))
-    return (
-        docs.join(session.broadcast_if_small(first), "doc_id")
-        .repartitionById(parts, part)
-        .sortWithinPartitions("position")
-        .select(*docs.columns)
-    )
+    return _ordered(docs).select(*docs.columns)

@@ -184,6 +184,14 @@ def test_mix_places_every_document_once(spark):
         assert sorted(r["position"] for r in mixing.mix_sources(docs, weights).collect()) == list(range(200 + len(ODD_TEXTS)))
 
 
+def test_mixed_documents_hold_whole_rows_in_order(spark, tmp_path):
+    docs = odd_documents(spark, [(50 + i, "t", "en", "big", "x") for i in range(200)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = mixing.mixed_documents(spark, str(tmp_path)).collect()
+    assert [r["position"] for r in found] == list(range(200 + len(ODD_TEXTS)))
+    assert {r["doc_id"]: r["text"] for r in found} == {r["doc_id"]: r["text"] for r in docs.collect()}
+
+
 def test_top_products_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = [(i, (draw.normal(size=16) * draw.choice([0.1, 1, 4])).tolist()) for i in range(300)] + [(300 + i, [0.5] * 16) for i in range(20)]
