@@ -23,8 +23,6 @@ from reelstats.llm.token_files import WordEncoder
 END_ID = 1
 #: Longest sequence, in tokens.
 MAX_LENGTH = 2048
-#: Size of a bucket's files, about.
-FILE_BYTES = 256 << 20
 #: Documents that are encoded at a time.
 ENCODED_TEXTS = 500
 
@@ -66,8 +64,8 @@ def write_sequences(docs: DataFrame, tokenizer: str, path: str, limit: int = MAX
 
     A row is a sequence: ``sequence_id`` (unique, with gaps), ``doc_id``, ``start`` (the document's tokens before
     it), ``doc_tokens`` (all of them) and ``ids``, little-endian numbers of two bytes, or four for a
-    large vocabulary. The pieces are written before they are dealt into buckets, since the size of a
-    bucket decides in how many files it goes.
+    large vocabulary. Pieces are shuffled once, by bucket; adaptive execution splits large buckets and
+    joins small ones, so files are of a like size.
     """
     if limit < 1 or limit & (limit - 1):
         raise ValueError("the longest length must be a power of two")
@@ -77,15 +75,8 @@ def write_sequences(docs: DataFrame, tokenizer: str, path: str, limit: int = MAX
     pieces = per_batch(
         docs.select("doc_id", "text"), lambda b: _pieces(b, name, limit), "doc_id long, start long, length int, doc_tokens long, ids binary"
     )
-    pieces = session.materialize(pieces.withColumn("sequence_id", F.monotonically_increasing_id()), "pieces")
-    sizes = {r["length"]: r["size"] for r in pieces.groupBy("length").agg(F.sum(F.octet_length("ids")).alias("size")).collect()}
-    first, file = 0, F.lit(0).cast("long")
-    for length, size in sorted(sizes.items()):
-        files = size // FILE_BYTES + 1
-        file = F.when(F.col("length") == length, first + F.pmod(F.xxhash64("sequence_id"), F.lit(files))).otherwise(file)
-        first += files
-    dealt = pieces.repartitionById(max(first, 1), file.cast("int"))
-    dealt.write.mode("errorifexists").partitionBy("length").parquet(path)
+    numbered = pieces.withColumn("sequence_id", F.monotonically_increasing_id())
+    numbered.hint("rebalance", "length").write.mode("errorifexists").partitionBy("length").parquet(path)
 
 
 def read_sequences(spark: SparkSession, path: str) -> DataFrame:
