@@ -2,8 +2,8 @@
 
 The model catalogue is sixteen additive effect models (configurations of the same sequential
 fit), the regularized five-key model, a linear model on the ids taken as numbers and a local
-linear regression on the movie id. Models that extend one another share their effect tables,
-so the sixteen additive models need fifteen fitted stages, and all are scored in one pass.
+linear regression on the movie id. All additive models are fitted together in three passes over
+the ratings (see ``operators.joint_effects``), and scored in one.
 
 Two settings are used:
 
@@ -25,6 +25,7 @@ from reelstats.operators import bootstrap as bs
 from reelstats.operators import effects as fx
 from reelstats.operators import regression as rg
 from reelstats.operators.enrich import enrich
+from reelstats.operators.joint_effects import Variant, fit_jointly
 from reelstats.operators.profile import value_summary
 from reelstats.plans.common import new_feed_ratings, parsed_movies
 from reelstats.plans.splits import model_splits, written_wide
@@ -103,23 +104,18 @@ def fit_additive_family(train: DataFrame, mu: float | None = None) -> dict[int,
 
 
 def _fit_additive_family(train: DataFrame, mu: float | None = None) -> dict[int, fx.AdditiveModel]:
-    mu = fx.training_mean(train) if mu is None else mu
-    by_prefix: dict[tuple[str, ...], fx.AdditiveModel] = {(): fx.AdditiveModel(mu, (0.0,))}
-    out = {}
-    for model_id, keys in ADDITIVE_MODELS.items():
-        for depth in range(1, len(keys) + 1):
-            prefix = keys[:depth]
-            if prefix not in by_prefix:
-                by_prefix[prefix] = by_prefix[keys[: depth - 1]].extend(train, prefix[-1])
-        out[model_id] = by_prefix[keys]
-    return out
+    fit = fit_jointly(train, ADDITIVE_MODELS.values(), mean=mu)
+    return {model_id: fit.model(keys) for model_id, keys in ADDITIVE_MODELS.items()}
 
 
 def fit_regularized(train: DataFrame, lambdas=(FINAL_LAMBDA,), mu: float | None = None) -> fx.AdditiveModel:
     """The five-key model with the per-key shrink rules, for one or more lambdas."""
     lambdas = tuple(float(x) for x in lambdas)
-    return _memo((train,), ("regularized", lambdas, mu),
-                 lambda: fx.fit_effects(train, fx.FIVE_KEYS, lambdas, fx.REGULARIZED_RULES, mu))
+
+    def make():
+        return fit_jointly(train, [fx.FIVE_KEYS], map(Variant, lambdas), fx.REGULARIZED_RULES, mu).model(fx.FIVE_KEYS)
+
+    return _memo((train,), ("regularized", lambdas, mu), make)
 
 
 def sweep(train: DataFrame, scored: DataFrame, lambdas=LAMBDA_GRID) -> list[tuple[float, float | None]]:
