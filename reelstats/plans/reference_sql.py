@@ -401,8 +401,11 @@ FIVE_KEY_EFFECTS_SQL = f"""WITH {ENRICHED},
 {_effects(_EFFECT_KEYS, 0, {})}
 {_effects_long(_EFFECT_KEYS)}"""
 
+# The effects of the final model, for use in other queries.
+REGULARIZED_EFFECTS = _effects(_EFFECT_KEYS, 4.75, {"movie_year": "mean", "rating_year": "mean"})
+
 REGULARIZED_EFFECTS_SQL = f"""WITH {ENRICHED},
-{_effects(_EFFECT_KEYS, 4.75, {"movie_year": "mean", "rating_year": "mean"})}
+{REGULARIZED_EFFECTS}
 {_effects_long(_EFFECT_KEYS)}"""
 
 
