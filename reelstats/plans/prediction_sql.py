@@ -57,3 +57,40 @@ SELECT y AS rating_year, n_past, count(*) AS n, count(*) - count(effect) AS n_un
        round(sqrt(avg(power(rating - mu - coalesce(effect, 0), 2))), 6) AS rmse,
        round(sqrt(avg(power(rating - mu, 2))), 6) AS rmse_mean
 FROM scored GROUP BY y, n_past"""
+
+# New ratings of each file of both feeds, as if it came alone; then one fit per file over both tables.
+EFFECTS_DRIFT_SQL = f"""WITH {FEED_FIELDS.replace("FROM rating_lines", "FROM (FROM rating_lines UNION ALL FROM hourly_lines)")},
+stored AS (SELECT DISTINCT user_id, movie_id, rating, ts FROM ratings),
+fresh AS (
+  SELECT file, user_id, movie_id, ts, arg_min(rating, line_no) AS rating FROM feed_valid v
+  WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.user_id = v.user_id AND s.movie_id = v.movie_id AND s.ts = v.ts)
+  GROUP BY file, user_id, movie_id, ts
+),
+files AS (SELECT DISTINCT file FROM feed_body),
+fits AS (
+  SELECT '' AS file, user_id, movie_id, rating FROM stored WHERE rating IS NOT NULL
+  UNION ALL SELECT f.file, s.user_id, s.movie_id, s.rating FROM files f CROSS JOIN stored s WHERE s.rating IS NOT NULL
+  UNION ALL SELECT file, user_id, movie_id, rating FROM fresh
+),
+mus AS (SELECT file, avg(rating) AS mu FROM fits GROUP BY file),
+movie_effects AS (SELECT file, movie_id, avg(rating - mu) AS b FROM fits JOIN mus USING (file) GROUP BY file, movie_id),
+user_effects AS (
+  SELECT file, user_id, avg(rating - mu - b) AS b FROM fits JOIN mus USING (file) JOIN movie_effects USING (file, movie_id)
+  GROUP BY file, user_id
+),
+movie_shifts AS (
+  SELECT x.file, abs(a.b - o.b) AS shift FROM (SELECT DISTINCT file, movie_id FROM fresh) x
+  JOIN movie_effects a USING (file, movie_id) JOIN movie_effects o ON o.file = '' AND o.movie_id = x.movie_id
+),
+user_shifts AS (
+  SELECT x.file, abs(a.b - o.b) AS shift FROM (SELECT DISTINCT file, user_id FROM fresh) x
+  JOIN user_effects a USING (file, user_id) JOIN user_effects o ON o.file = '' AND o.user_id = x.user_id
+)
+SELECT file, (SELECT count(*) FROM fresh n WHERE n.file = f.file) AS n_new,
+       (SELECT count(*) FROM movie_shifts m WHERE m.file = f.file) AS n_movies,
+       (SELECT count(*) FROM user_shifts u WHERE u.file = f.file) AS n_users,
+       (SELECT avg(shift) FROM movie_shifts m WHERE m.file = f.file) AS movie_shift_mean,
+       (SELECT max(shift) FROM movie_shifts m WHERE m.file = f.file) AS movie_shift_max,
+       (SELECT avg(shift) FROM user_shifts u WHERE u.file = f.file) AS user_shift_mean,
+       (SELECT max(shift) FROM user_shifts u WHERE u.file = f.file) AS user_shift_max
+FROM files f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Declared schemas of the three stored tables; files are read with them, never inferred.
+# Declared schemas of the stored tables; files are read with them, never inferred.
 RATINGS_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
@@ -29,6 +29,7 @@ SCHEMAS = {
     "ratings": RATINGS_SCHEMA,
     "movie_lines": MOVIE_LINES_SCHEMA,
     "rating_lines": RATING_LINES_SCHEMA,
+    "hourly_lines": RATING_LINES_SCHEMA,
 }
 
 
@@ -47,3 +48,12 @@ def movie_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "rating_lines")
+
+
+def hourly_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "hourly_lines")
+
+
+def all_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of both feeds; their file names differ."""
+    return rating_lines(spark, folder).unionByName(hourly_lines(spark, folder))

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ["ratings", "movie_lines", "rating_lines"]
+TABLES = ["ratings", "movie_lines", "rating_lines", "hourly_lines"]
 
 
 def data_folder(scale: str) -> str:

@@ -8,14 +8,17 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from reelstats.operators.factors import fit_factors
 from reelstats.operators.ranking import numbered
 from reelstats.operators.recommend import item_list, top_unseen
-from reelstats.plans import backtest, recommendations
+from reelstats.plans import backtest, factors, feed_checks, recommendations
 from reelstats.plans import prediction_sql as sql
+from reelstats.plans import reference_sql as feed_sql
 from support import data_folder, diff, duck, duck_rows, spark_rows
 
 CASES = {
     "unseen recommendations": (recommendations.recommend_unseen_movies, sql.UNSEEN_RECOMMENDATIONS_SQL),
+    "effects drift": (feed_checks.effects_drift, sql.EFFECTS_DRIFT_SQL),
     "yearly backtest": (backtest.yearly_backtest, sql.YEARLY_BACKTEST_SQL),
 }
 
@@ -57,3 +60,37 @@ def test_top_unseen_with_near_ties(spark):
         unseen = sorted((-_nine_places(base + e), i) for i, e in items.items() if (u, i) not in rated)
         wanted |= {(u, i, rank) for rank, (_, i) in enumerate(unseen[:7], 1)}
     assert {(r["user_id"], r["movie_id"], r["rank"]) for r in found.collect()} == wanted
+
+
+def test_factors_learn_tastes_and_take_large_ids(spark):
+    """Made-up ratings: users of one taste like the even movies, the others the odd ones."""
+    draw = random.Random(6)
+    rows = []
+    for u in range(60):
+        for m in range(40):
+            rating = 3.0 + (1.5 if (u + m) % 2 else -1.5) + draw.choice([-0.5, 0, 0.5])
+            rows.append((2**40 + u * 2**33, 2**62 - m * 2**31, rating, "g", 1990, 2000))
+    draw.shuffle(rows)
+    schema = "user_id long, movie_id long, rating double, genres string, movie_year int, rating_year int"
+    learned, kept = spark.createDataFrame(rows[:1900], schema), spark.createDataFrame(rows[1900:] + [(1, 2, 3.0, "g", 1990, 2000)], schema)
+    model = fit_factors(learned, rank=3)
+    found = model.predict(kept).select("user_id", "rating", "prediction").collect()
+    assert len(found) == 501
+    assert all(abs(r["prediction"]) < 10 for r in found)
+    known = [r for r in found if r["user_id"] != 1]
+    assert sum((r["rating"] - r["prediction"]) ** 2 for r in known) / len(known) < 0.5
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_factor_predictions_of_new_ratings(spark, scale):
+    folder = data_folder(scale)
+    found = factors.factor_model_new_ratings(spark, folder).collect()
+    con = duck(folder)
+    known = con.execute(feed_sql.KNOWN_FEED_RATINGS_SQL).fetchall()
+    rated = [{r[0] for r in con.execute(f"SELECT DISTINCT {c} FROM ratings WHERE rating IS NOT NULL").fetchall()} for c in ("user_id", "movie_id")]
+    wanted = sorted(r for r in known if r[0] in rated[0] and r[1] in rated[1])
+    assert sorted((r["user_id"], r["movie_id"], r["ts"], r["rating"]) for r in found) == wanted
+    mean = con.execute("SELECT avg(rating) FROM (SELECT DISTINCT * FROM ratings)").fetchone()[0]
+    assert all(r["prediction"] == r["prediction"] for r in found)
+    if len(found) > 100:
+        assert sum((r["rating"] - r["prediction"]) ** 2 for r in found) < sum((r["rating"] - mean) ** 2 for r in found)
