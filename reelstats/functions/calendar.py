@@ -55,3 +55,8 @@ def nearest_sunday(ts: str | Column) -> Column:
 def days_since_epoch(d: str | Column) -> Column:
     """Days from 1970-01-01 to a date column."""
     return F.unix_date(_col(d))
+
+
+def utc_month_start(ts: str | Column) -> Column:
+    """First day of the UTC calendar month of an epoch time in seconds, whatever the session's time zone."""
+    return F.trunc(utc_date(ts), "month")

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import bisect
+import datetime as dt
+
 import pytest
 
+from reelstats.operators import change_log
+from reelstats.operators.monthly_summaries import add_summaries, span_summaries
 from reelstats.plans import history
 from reelstats.plans import history_sql as sql
 from support import data_folder, diff, duck, duck_rows, spark_rows
 
 CASES = {
+    "rating table changes": (history.rating_table_changes, sql.RATING_TABLE_CHANGES_SQL),
     "ratings with history": (history.rating_with_history, sql.RATINGS_WITH_HISTORY_SQL),
 }
 
@@ -21,3 +27,71 @@ def test_matches_sql(spark, scale, case):
     got = spark_rows(plan(spark, folder))
     want = duck_rows(duck(folder), query)
     assert got == want, diff(got, want)
+
+
+def _month(ts: int) -> int:
+    day = dt.date(1970, 1, 1) + dt.timedelta(days=ts // 86400)
+    return day.year * 12 + day.month - 1
+
+
+def _check_spans(found, rows, months):
+    """Counts and means exactly; quartiles within one percent of the ranks, distinct counts within five."""
+    wanted = sorted({_month(ts) for _, _, ts, _ in rows})
+    assert sorted(r["month"].year * 12 + r["month"].month - 1 for r in found) == wanted
+    for r in found:
+        end = r["month"].year * 12 + r["month"].month - 1
+        span = [x for x in rows if end - months < _month(x[2]) <= end]
+        values = sorted(x[3] for x in span)
+        assert r["month"].day == 1 and r["n"] == len(span)
+        assert r["mean"] == pytest.approx(sum(values) / len(values))
+        for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+            place, slack = (len(values) - 1) * p + 1, max(1, 0.01 * len(values))
+            assert r[name] in values
+            assert bisect.bisect_left(values, r[name]) + 1 - slack <= place <= bisect.bisect_right(values, r[name]) + slack
+        assert r["n_users"] == pytest.approx(len({x[0] for x in span}), rel=0.05)
+        assert r["n_movies"] == pytest.approx(len({x[1] for x in span}), rel=0.05)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_monthly_summaries(spark, scale):
+    folder = data_folder(scale)
+    rows = duck(folder).execute("SELECT DISTINCT user_id, movie_id, ts, rating FROM ratings WHERE rating IS NOT NULL").fetchall()
+    _check_spans(history.monthly_rating_summary(spark, folder).collect(), rows, 12)
+
+
+def test_new_months_leave_stored_summaries_alone(spark, tmp_path):
+    """Made-up ratings in two batches; the second has a new month and late ratings of an old one."""
+    month = 31 * 86400
+    first = [(u, u % 7, m * month + u, 0.5 + u % 5) for m in (0, 1, 5) for u in range(50)]
+    second = [(u, 3, m * month + u, 5.0) for m in (1, 6) for u in range(40, 70)]
+    schema = "user_id long, movie_id long, ts long, rating double"
+    store = str(tmp_path / "store")
+    add_summaries(spark.createDataFrame(first, schema), store, "a")
+    files = {p: p.stat().st_mtime_ns for p in (tmp_path / "store").rglob("*.parquet")}
+    for _ in range(2):
+        add_summaries(spark.createDataFrame(second, schema), store, "b")
+    assert all(p.stat().st_mtime_ns == t for p, t in files.items())
+    for months in (1, 3, 12):
+        _check_spans(span_summaries(spark, store, months).collect(), first + second, months)
+
+
+def test_every_version_can_be_read_back(spark, tmp_path):
+    """Made-up days: a new pair, a late line, a line for a key stored as null, and a day without valid lines."""
+    root = str(tmp_path / "log")
+    stored = spark.createDataFrame([(1, 1, 3.0, 10), (1, 1, 3.0, 10), (1, 2, None, 20), (2, 1, 4.0, 30)], "user_id long, movie_id long, rating double, ts long")
+    schema = "day string, file string, line_no long, user_id long, movie_id long, rating double, ts long"
+    one = [("d1", "d1/a", 1, 1, 1, 5.0, 11), ("d1", "d1/a", 2, 1, 1, 1.0, 11), ("d1", "d1/a", 3, 1, 2, 5.0, 20), ("d1", "d1/b", 1, 3, 3, 2.0, 5)]
+    two = [("d2", "d2/a", 1, None, None, None, None), ("d3", "d3/a", 1, 2, 1, 1.0, 29), ("d3", "d3/a", 2, 1, 1, 2.0, 50)]
+    change_log.start_log(stored, root)
+    change_log.commit_days(spark.createDataFrame(one, schema), root)
+    for _ in range(2):
+        change_log.commit_days(spark.createDataFrame(one + two, schema), root)
+    versions = {
+        0: {(1, 1, 3.0, 10), (2, 1, 4.0, 30)}, 1: {(1, 1, 5.0, 11), (2, 1, 4.0, 30), (3, 3, 2.0, 5)},
+        3: {(1, 1, 2.0, 50), (2, 1, 4.0, 30), (3, 3, 2.0, 5)},
+    }
+    for version, rows in (versions | {2: versions[1]}).items():
+        assert {tuple(r) for r in change_log.read_version(spark, root, version).collect()} == rows
+    log = {tuple(r) for r in change_log.read_changes(spark, root).collect()}
+    assert log == {(1, 1, 1, 3.0, 10, 5.0, 11), (1, 3, 3, None, None, 2.0, 5), (3, 1, 1, 5.0, 11, 2.0, 50)}
+    assert sorted(r["version"] for r in change_log.commits(spark, root).collect()) == [0, 1, 2, 3]
