@@ -6,7 +6,7 @@ hot keys (one movie holding a large share of all ratings) are combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -175,20 +175,17 @@ def keys_seen_once(df: DataFrame, key: str = "movie_id") -> DataFrame:
 def histogram(df: DataFrame, column: str, width: float = 1.0, fill_gaps: bool = True) -> DataFrame:
     """Row counts per bin of ``width``, bins centred on multiples of the width, closed on the right.
 
-    With ``fill_gaps`` every bin between the smallest and largest appears, empty ones with 0;
-    the bins are generated by ``spark.range`` between the bounds and joined to the counts.
+    With ``fill_gaps`` every bin between the smallest and largest appears, empty ones with 0: each counted
+    bin brings along the empty ones up to the next.
     """
     x = F.col(column)
     binned = df.where(x.isNotNull()).select(F.ceil(x / F.lit(width) - F.lit(0.5)).alias("_bin"))
     counts = binned.groupBy("_bin").agg(F.count(F.lit(1)).alias("n"))
     if fill_gaps:
-        bounds = counts.agg(F.min("_bin").alias("lo"), F.max("_bin").alias("hi")).collect()[0]
-        if bounds["lo"] is None:
-            counts = counts.limit(0)
-        else:
-            spark: SparkSession = df.sparkSession
-            every = spark.range(bounds["lo"], bounds["hi"] + 1).withColumnRenamed("id", "_bin")
-            counts = every.join(counts, "_bin", "left").select("_bin", F.coalesce("n", F.lit(0)).alias("n"))
+        counts = counts.withColumn("_next", F.lead("_bin").over(Window.orderBy("_bin")))
+        own = F.sequence(F.col("_bin"), F.coalesce(F.col("_next") - 1, F.col("_bin")))
+        filled = counts.select(F.col("_bin").alias("_own"), "n", F.explode(own).alias("_bin"))
+        counts = filled.select("_bin", F.when(F.col("_bin") == F.col("_own"), F.col("n")).otherwise(0).alias("n"))
     value = F.col("_bin") * F.lit(width)
     out_type = df.schema[column].dataType
     if isinstance(out_type, (T.IntegerType, T.LongType, T.ShortType)) and float(width).is_integer():

@@ -219,18 +219,24 @@ class WrittenBoard:
         return f"{self.base}/leaderboard"
 
 
-def write_board(spark: SparkSession, rows: list[tuple[int, float | None]], name: str) -> WrittenBoard:
-    """Write the leaderboard of ``rows`` and its best row to a new folder of the shared folder."""
-    base = scratch_path(spark, name).rstrip("/")
-    board = materialize(leaderboard_frame(spark, rows), "leaderboard", path=f"{base}/leaderboard")
-    best = materialize(pick_best(board), "best", path=f"{base}/best")
-    return WrittenBoard(base, board, best)
+def write_board(spark: SparkSession, rows: list[tuple[int, float | None]], base: str) -> WrittenBoard:
+    """Add the leaderboard of ``rows`` to the table under ``base``, and write its best row beside it."""
+    rows_frame = leaderboard_frame(spark, rows)
+    append_rows(rows_frame, f"{base}/leaderboard")
+    board = spark.read.parquet(f"{base}/leaderboard").where(F.col("model_id").isin([0, *(r[0] for r in rows)]))
+    return WrittenBoard(base, board, materialize(pick_best(board), "best", path=f"{base}/best"))
+
+
+def held_out_folder(spark: SparkSession, train: DataFrame) -> str:
+    """Where the held-out leaderboard and the validation of one split are written."""
+    return _memo((train,), ("held-out-folder",), lambda: scratch_path(spark, "held-out"))
 
 
 def held_out_board(spark: SparkSession, folder: str) -> WrittenBoard:
     """The written leaderboard of models 1-19 (train / test), built once per split."""
     s = model_splits(spark, folder)
-    return _memo((s.train,), ("held-out-board",), lambda: write_board(spark, _held_out_board(spark, folder), "held-out"))
+    base = held_out_folder(spark, s.train)
+    return _memo((s.train,), ("held-out-board",), lambda: write_board(spark, _held_out_board(spark, folder), base))
 
 
 def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,9 +263,10 @@ def validation_predictions(spark: SparkSession, folder: str, lam: float = FINAL_
 def validate_final_model(spark: SparkSession, folder: str, lam: float = FINAL_LAMBDA) -> DataFrame:
     """The regularized five-key model, fitted on train, scored once on validation (row 20).
 
-    Unscored rows fall back to mu. Beside the held-out leaderboard it writes the unscored
+    Unscored rows fall back to mu. In the folder of the held-out leaderboard it writes the unscored
     validation rows (with title and rating) and the summary of the predictions before filling,
-    and appends row 20 to the leaderboard table, once per split and lambda.
+    and appends row 20 to the leaderboard table, once per split and lambda. The other models are
+    not needed: their rows are in the table if they have been scored, or join it later.
     """
     s = model_splits(spark, folder)
     return _memo((s.train, s.validation), ("validation-row", lam), lambda: _validate(spark, folder, lam))
@@ -267,9 +274,9 @@ def validate_final_model(spark: SparkSession, folder: str, lam: float = FINAL_LA
 
 def _validate(spark: SparkSession, folder: str, lam: float) -> DataFrame:
     predicted, mu = validation_predictions(spark, folder, lam)
-    written = held_out_board(spark, folder)
-    materialize(unscored_validation_rows(spark, folder, lam), "unscored", path=f"{written.base}/unscored_validation")
-    materialize(validation_prediction_summary(spark, folder, lam), "summary", path=f"{written.base}/validation_summary")
+    base = held_out_folder(spark, model_splits(spark, folder).train)
+    materialize(unscored_validation_rows(spark, folder, lam), "unscored", path=f"{base}/unscored_validation")
+    materialize(validation_prediction_summary(spark, folder, lam), "summary", path=f"{base}/validation_summary")
     filled = F.coalesce(F.col("prediction"), F.lit(mu))
     row = predicted.agg(
         F.sqrt(F.avg(F.pow(F.col("rating") - filled, 2))).alias("rmse"),
@@ -279,7 +286,7 @@ def _validate(spark: SparkSession, folder: str, lam: float) -> DataFrame:
     delta = None if row["rmse"] is None else row["rmse"] - TARGET_RMSE
     data = [(20, method_name(20), row["rmse"], delta, row["unscored_rows"])]
     result = round_doubles(spark.createDataFrame(data, schema))
-    append_rows(result.select(*LEADERBOARD_SCHEMA.fieldNames()), written.board_path)
+    append_rows(result.select(*LEADERBOARD_SCHEMA.fieldNames()), f"{base}/leaderboard")
     return result
 
 
@@ -381,7 +388,8 @@ def best_lambda(spark: SparkSession, folder: str) -> DataFrame:
 def new_ratings_board(spark: SparkSession, folder: str) -> WrittenBoard:
     """The written leaderboard of models 1-18 fitted on the wide table and scored on the new ratings."""
     train = _wide(spark, folder)
-    return _memo((train,), ("new-ratings-board", folder), lambda: write_board(spark, _new_ratings_rows(spark, folder), "new-ratings"))
+    return _memo((train,), ("new-ratings-board", folder),
+                 lambda: write_board(spark, _new_ratings_rows(spark, folder), scratch_path(spark, "new-ratings")))
 
 
 def _new_ratings_rows(spark: SparkSession, folder: str) -> list[tuple[int, float | None]]:

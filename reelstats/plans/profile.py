@@ -315,9 +315,9 @@ def profile_dev_set(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns one row per analysis: its name, its row count and where it was written.
     """
-    from reelstats.plans.splits import model_splits
+    from reelstats.plans.splits import holdout_table
 
-    dev = model_splits(spark, folder).dev
+    dev = holdout_table(spark, folder).where(F.col("split") == "dev").drop("split", "drawn")
     written = []
     for name, df in profile_analyses(dev).items():
         table = materialize(df, f"profile-{name}")

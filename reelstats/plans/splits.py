@@ -44,6 +44,7 @@ class ModelSplits:
 
 
 _SPLITS: dict[tuple, ModelSplits] = {}
+_HOLDOUTS: dict[tuple, DataFrame] = {}
 _WIDE: dict[tuple, DataFrame] = {}
 
 
@@ -55,6 +56,15 @@ def written_wide(spark: SparkSession, folder: str) -> DataFrame:
     return _WIDE[token]
 
 
+def holdout_table(spark: SparkSession, folder: str, seed: int = HOLDOUT_SEED) -> DataFrame:
+    """Every rated row with split 'dev' or 'validation' and the flag 'drawn', written once per session and state of the folder."""
+    token = (id(spark), folder, folder_state(spark, folder), seed)
+    if token not in _HOLDOUTS:
+        labelled = sp.holdout(written_wide(spark, folder), seed, "return", "validation", "dev")
+        _HOLDOUTS[token] = materialize(labelled, "holdout", ["split"])
+    return _HOLDOUTS[token]
+
+
 def model_splits(
     spark: SparkSession, folder: str, holdout_seed: int = HOLDOUT_SEED, test_seed: int = TEST_SEED
 ) -> ModelSplits:
@@ -62,8 +72,7 @@ def model_splits(
     token = (id(spark), folder, folder_state(spark, folder), holdout_seed, test_seed)
     if token in _SPLITS:
         return _SPLITS[token]
-    wide = written_wide(spark, folder)
-    labelled = materialize(sp.holdout(wide, holdout_seed, "return", "validation", "dev"), "holdout", ["split"])
+    labelled = holdout_table(spark, folder, holdout_seed)
     dev = labelled.where(F.col("split") == "dev").drop("split", "drawn")
     validation = labelled.where(F.col("split") == "validation").drop("split", "drawn")
     tt = materialize(sp.holdout(dev, test_seed, "drop", "test", "train", keep_dropped=True), "train_test", ["split"])
@@ -87,7 +96,7 @@ def stratified_split(spark: SparkSession, folder: str, seed: int = HOLDOUT_SEED)
 
 def holdout_split(spark: SparkSession, folder: str, seed: int = HOLDOUT_SEED) -> DataFrame:
     """Every rated row labelled 'dev' or 'validation'."""
-    return model_splits(spark, folder, holdout_seed=seed).holdout.select(*KEY, "split")
+    return holdout_table(spark, folder, seed).select(*KEY, "split")
 
 
 def train_test_split(spark: SparkSession, folder: str, seed: int = TEST_SEED) -> DataFrame:
