@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from reelstats.plans.reference_sql import ENRICHED, FEED_FIELDS, FINAL_LAMBDA, REGULARIZED_EFFECTS
 
-UNSEEN_RECOMMENDATIONS_SQL = f"""WITH {ENRICHED}, {REGULARIZED_EFFECTS},
+_SCORED_PAIRS = f"""{ENRICHED}, {REGULARIZED_EFFECTS},
 candidates AS (
-  SELECT m.movie_id, m.title, any_value(e.genres) AS genres, any_value(e.movie_year) AS movie_year
+  SELECT m.movie_id, m.title, any_value(e.genres) AS genres, any_value(e.movie_year) AS movie_year, count(*) AS n
   FROM movies m JOIN e ON e.movie_id = m.movie_id GROUP BY m.movie_id, m.title
 ),
 scored AS (
-  SELECT u.k AS user_id, c.movie_id, c.title, (SELECT mu FROM mu) + m.b + u.b + g.b + y.b AS score
+  SELECT u.k AS user_id, c.movie_id, c.title, c.n, (SELECT mu FROM mu) + m.b + u.b + g.b + y.b AS score
   FROM eff_user u CROSS JOIN candidates c
   JOIN eff_movie m ON m.k = c.movie_id
   JOIN eff_genres g ON g.k IS NOT DISTINCT FROM c.genres
@@ -22,10 +22,39 @@ scored AS (
   WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = u.k AND r.movie_id = c.movie_id)
 ),
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id) AS rank FROM scored
-)
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id) AS rank,
+         row_number() OVER (PARTITION BY user_id ORDER BY n DESC, movie_id) AS popular_rank
+  FROM scored
+)"""
+
+UNSEEN_RECOMMENDATIONS_SQL = f"""WITH {_SCORED_PAIRS}
 SELECT user_id, movie_id, CAST(rank AS INTEGER) AS rank, title, score FROM ranked WHERE rank <= 10"""
 
+_BOTH_FEEDS = FEED_FIELDS.replace("FROM rating_lines", "FROM (FROM rating_lines UNION ALL FROM hourly_lines)")
+
+RECOMMENDATION_CHECK_SQL = f"""WITH {_SCORED_PAIRS}, {_BOTH_FEEDS},
+next_ratings AS (
+  SELECT user_id, movie_id, arg_min(rating, (-ts, file, line_no)) AS rating FROM feed_valid v
+  WHERE user_id IN (SELECT k FROM eff_user) AND NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = v.user_id AND r.movie_id = v.movie_id)
+  GROUP BY user_id, movie_id
+),
+liked AS (SELECT user_id, movie_id FROM next_ratings WHERE rating > (SELECT mu FROM mu)),
+lists AS (
+  SELECT 'model' AS method, user_id, movie_id, rank FROM ranked
+  UNION ALL SELECT 'popular', user_id, movie_id, popular_rank FROM ranked
+),
+asked AS (SELECT m.method, CAST(k AS INTEGER) AS k, user_id, count(*) AS n_liked
+          FROM liked, range(1, 11) t(k), (VALUES ('model'), ('popular')) m(method) GROUP BY ALL),
+hits AS (
+  SELECT a.method, a.k, a.user_id, a.n_liked, count(l.movie_id) AS hits
+  FROM asked a LEFT JOIN (SELECT * FROM lists JOIN liked USING (user_id, movie_id)) l
+    ON l.method = a.method AND l.user_id = a.user_id AND l.rank <= a.k
+  GROUP BY ALL
+)
+SELECT method, k, count(*) AS n_users, CAST(sum(hits) AS BIGINT) AS n_hits, sum(hits) / (k * count(*)) AS precision,
+       avg(hits / n_liked) AS recall, avg(CAST(hits > 0 AS INTEGER)) AS hit_rate
+FROM hits GROUP BY method, k"""
+
 
 def _year_effects() -> str:
     """Effects per year ``y``, fitted on ``past``: every rating once for each later year."""
@@ -59,7 +88,7 @@ SELECT y AS rating_year, n_past, count(*) AS n, count(*) - count(effect) AS n_un
 FROM scored GROUP BY y, n_past"""
 
 # New ratings of each file of both feeds, as if it came alone; then one fit per file over both tables.
-EFFECTS_DRIFT_SQL = f"""WITH {FEED_FIELDS.replace("FROM rating_lines", "FROM (FROM rating_lines UNION ALL FROM hourly_lines)")},
+EFFECTS_DRIFT_SQL = f"""WITH {_BOTH_FEEDS},
 stored AS (SELECT DISTINCT user_id, movie_id, rating, ts FROM ratings),
 fresh AS (
   SELECT file, user_id, movie_id, ts, arg_min(rating, line_no) AS rating FROM feed_valid v
@@ -94,3 +123,23 @@ SELECT file, (SELECT count(*) FROM fresh n WHERE n.file = f.file) AS n_new,
        (SELECT avg(shift) FROM user_shifts u WHERE u.file = f.file) AS user_shift_mean,
        (SELECT max(shift) FROM user_shifts u WHERE u.file = f.file) AS user_shift_max
 FROM files f"""
+
+SIMILAR_MOVIES_SQL = f"""WITH latest AS (
+  SELECT user_id, movie_id, arg_max(rating, ts) AS rating FROM ratings WHERE rating IS NOT NULL GROUP BY ALL
+),
+centred AS (SELECT user_id, movie_id, rating - avg(rating) OVER (PARTITION BY user_id) AS d FROM latest),
+lengths AS (SELECT movie_id, sqrt(sum(d * d)) AS length FROM centred GROUP BY movie_id),
+pairs AS (
+  SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS n_shared, sum(a.d * b.d) AS total
+  FROM centred a JOIN centred b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL
+),
+scored AS (
+  SELECT p.movie_id, similar_id, n_shared, total / (x.length * y.length) * n_shared / (n_shared + {FINAL_LAMBDA}) AS similarity
+  FROM pairs p JOIN lengths x ON x.movie_id = p.movie_id JOIN lengths y ON y.movie_id = p.similar_id
+  WHERE x.length > 0 AND y.length > 0
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, similar_id) AS INTEGER) AS rank
+  FROM scored WHERE round(similarity, 9) > 0
+)
+SELECT movie_id, similar_id, rank, n_shared, similarity FROM ranked WHERE rank <= 10"""

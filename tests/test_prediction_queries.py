@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelstats.operators.factors import fit_factors
 from reelstats.operators.ranking import numbered
 from reelstats.operators.recommend import item_list, top_unseen
+from reelstats.operators.similar import similar_items
 from reelstats.plans import backtest, factors, feed_checks, recommendations
 from reelstats.plans import prediction_sql as sql
 from reelstats.plans import reference_sql as feed_sql
@@ -19,6 +20,8 @@ from support import data_folder, diff, duck, duck_rows, spark_rows
 CASES = {
     "unseen recommendations": (recommendations.recommend_unseen_movies, sql.UNSEEN_RECOMMENDATIONS_SQL),
     "effects drift": (feed_checks.effects_drift, sql.EFFECTS_DRIFT_SQL),
+    "recommendation check": (recommendations.recommendation_check, sql.RECOMMENDATION_CHECK_SQL),
+    "similar movies": (recommendations.similar_movies, sql.SIMILAR_MOVIES_SQL),
     "yearly backtest": (backtest.yearly_backtest, sql.YEARLY_BACKTEST_SQL),
 }
 
@@ -94,3 +97,21 @@ def test_factor_predictions_of_new_ratings(spark, scale):
     assert all(r["prediction"] == r["prediction"] for r in found)
     if len(found) > 100:
         assert sum((r["rating"] - r["prediction"]) ** 2 for r in found) < sum((r["rating"] - mean) ** 2 for r in found)
+
+
+def test_similar_items_in_small_blocks(spark):
+    """Made-up values, in blocks of 4 items and several tasks per pair of blocks."""
+    draw = random.Random(7)
+    values = {(u, i): draw.uniform(-2, 2) for u in range(30) for i in range(100, 111) if draw.random() < 0.6}
+    rows = spark.createDataFrame([(u, i, v) for (u, i), v in values.items()], "user_id long, movie_id long, value double")
+    found = {(r["movie_id"], r["similar_id"]): r for r in similar_items(rows, 50, 2.0, block_items=4, task_ratings=60).collect()}
+    length = {i: sum(v * v for (_, j), v in values.items() if j == i) ** 0.5 for i in range(100, 111)}
+    for i in length:
+        for j in length:
+            shared = [values[u, i] * values[u, j] for u in range(30) if (u, i) in values and (u, j) in values]
+            wanted = sum(shared) / length[i] / length[j] * len(shared) / (len(shared) + 2)
+            if i != j and wanted > 1e-9:
+                assert found[i, j]["n_shared"] == len(shared)
+                assert found[i, j]["similarity"] == pytest.approx(wanted)
+            else:
+                assert (i, j) not in found
