@@ -8,11 +8,12 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from reelstats.operators.backfit import PredictorModel, fit_predictors
 from reelstats.operators.factors import fit_factors
 from reelstats.operators.ranking import numbered
 from reelstats.operators.recommend import item_list, top_unseen
 from reelstats.operators.similar import similar_items
-from reelstats.plans import backtest, factors, feed_checks, recommendations
+from reelstats.plans import backtest, factors, feed_checks, joint_model, recommendations
 from reelstats.plans import prediction_sql as sql
 from reelstats.plans import reference_sql as feed_sql
 from support import data_folder, diff, duck, duck_rows, spark_rows
@@ -115,3 +116,30 @@ def test_similar_items_in_small_blocks(spark):
                 assert found[i, j]["similarity"] == pytest.approx(wanted)
             else:
                 assert (i, j) not in found
+
+
+def test_all_predictors_beat_the_final_model(spark, tmp_path):
+    folder, path = data_folder("odd"), str(tmp_path / "model")
+    found = joint_model.all_predictor_model(spark, folder, path).collect()
+    feeds = feed_sql.FEED_FIELDS.replace("FROM rating_lines", "FROM (FROM rating_lines UNION ALL FROM hourly_lines)")
+    wanted = duck(folder).execute(f"""WITH {feeds} SELECT user_id, movie_id, ts, rating FROM feed_new n WHERE NOT EXISTS
+        (SELECT 1 FROM ratings r WHERE r.user_id = n.user_id AND r.movie_id = n.movie_id AND r.ts = n.ts)""").fetchall()
+    assert sorted((r["user_id"], r["movie_id"], r["ts"], r["rating"]) for r in found) == sorted(wanted)
+    report = spark.read.parquet(f"{path}/report").first()
+    mean_square = sum((r["rating"] - r["prediction"]) ** 2 for r in found) / len(found)
+    assert report["rmse"] == pytest.approx(mean_square**0.5)
+    assert report["rmse"] < report["final_model_rmse"]
+
+
+def test_predictors_settle_between_overlapping_keys(spark, tmp_path):
+    """Made-up ratings that are sums of a user's, a movie's and a year's part, without noise."""
+    draw = random.Random(9)
+    users, movies, years = ({i: draw.uniform(-1, 1) for i in range(n)} for n in (30, 20, 3))
+    cells = [(u, m, draw.choice(list(years))) for u in users for m in movies if draw.random() < 0.5]
+    rows = [(u, m, 3.0 + users[u] + movies[m] + years[y], f"g{m % 3}" if m % 4 else None, 1990 + m % 2, y) for u, m, y in cells]
+    schema = "user_id long, movie_id long, rating double, genres string, movie_year int, rating_year int"
+    fit_predictors(spark.createDataFrame(rows, schema), {k: 1e-6 for k in ("user", "movie", "genres", "movie_year", "rating_year")}, 12).save(str(tmp_path / "m"))
+    model = PredictorModel.load(spark, str(tmp_path / "m"))
+    found = model.predict(spark.createDataFrame([*rows, (99, 99, 0.0, "new", None, 7)], schema)).collect()
+    assert all(abs(r["prediction"] - r["rating"]) < 0.02 for r in found if r["user_id"] != 99)
+    assert [r["prediction"] for r in found if r["user_id"] == 99] == [model.mean]
