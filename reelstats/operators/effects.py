@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.session import DEFAULT_BROADCAST_BYTES, estimated_bytes, materialize
@@ -196,3 +196,18 @@ def score_models(df: DataFrame, models: dict[str, AdditiveModel], target: str =
     scored = joined.withColumns(preds)
     row = scored.agg(*rmse_columns(scored, list(preds), target)).collect()[0]
     return {name: row[f"_p{idx}"] for idx, name in enumerate(models)}
+
+
+def save_model(model: AdditiveModel, spark: SparkSession, path: str) -> None:
+    """Write a model's effect tables and mean to new folders under ``path``."""
+    for stage in model.stages:
+        stage.table.write.parquet(f"{path}/{stage.key}")
+    rows = [(i, s.key, s.rule, s.rows, model.mu, list(model.lambdas)) for i, s in enumerate(model.stages)]
+    spark.createDataFrame(rows, "place int, key string, rule string, n bigint, mu double, lambdas array<double>").write.parquet(f"{path}/model")
+
+
+def load_model(spark: SparkSession, path: str) -> AdditiveModel:
+    """The model that :func:`save_model` wrote to ``path``."""
+    rows = sorted(spark.read.parquet(f"{path}/model").collect(), key=lambda r: r["place"])
+    stages = tuple(EffectTable(r["key"], r["rule"], spark.read.parquet(f"{path}/{r['key']}"), r["n"]) for r in rows)
+    return AdditiveModel(rows[0]["mu"], tuple(rows[0]["lambdas"]), stages)

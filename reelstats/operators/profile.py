@@ -126,8 +126,8 @@ def value_summary(df: DataFrame, column: str) -> DataFrame:
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Exact numbers of distinct movies and users; a null id counts as a value."""
     return df.agg(
-        (F.count_distinct("movie_id") + F.max(F.col("movie_id").isNull().cast("int"))).alias("n_movies"),
-        (F.count_distinct("user_id") + F.max(F.col("user_id").isNull().cast("int"))).alias("n_users"),
+        (F.count_distinct("movie_id") + F.coalesce(F.max(F.col("movie_id").isNull().cast("int")), F.lit(0))).alias("n_movies"),
+        (F.count_distinct("user_id") + F.coalesce(F.max(F.col("user_id").isNull().cast("int")), F.lit(0))).alias("n_users"),
     ).select(F.col("n_movies").cast("long"), F.col("n_users").cast("long"))
 
 

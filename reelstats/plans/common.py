@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats import tables
-from reelstats.operators.enrich import distinct_ratings, enrich
+from reelstats.operators.enrich import distinct_ratings, enrich, with_calendar
 from reelstats.sources.catalogue import movies
 from reelstats.sources.feed import first_per_key, parse_feed_lines, valid_feed_rows
 
@@ -31,6 +31,11 @@ def rated(spark: SparkSession, folder: str) -> DataFrame:
     return enriched_ratings(spark, folder).where(F.col("rating").isNotNull())
 
 
+def rated_times(spark: SparkSession, folder: str) -> DataFrame:
+    """The unique non-null ratings with their calendar parts, for analyses that need no catalogue."""
+    return with_calendar(unique_ratings(spark, folder).where(F.col("rating").isNotNull()))
+
+
 def parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Every feed line with its parsed fields and rejection reason."""
     return parse_feed_lines(tables.rating_lines(spark, folder))

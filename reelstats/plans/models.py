@@ -15,6 +15,7 @@ Two settings are used:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,16 +87,18 @@ def method_name(model_id: int) -> str:
     }[model_id]
 
 
-# Fitted models, kept per input DataFrame for the session: the queries of one setting share
-# their fits. Each entry holds its inputs too, so their ids stay unique while it lives.
-_FITS: dict[tuple, tuple] = {}
+# Fitted models, kept for as long as the table they were fitted on: the queries of one setting share
+# their fits. Each entry holds its further inputs too, so their ids stay unique while it lives.
+_FITS: WeakKeyDictionary[DataFrame, dict[tuple, tuple]] = WeakKeyDictionary()
 
 
 def _memo(inputs: tuple, extra: tuple, make):
-    key = tuple(id(x) for x in inputs) + extra
-    if key not in _FITS:
-        _FITS[key] = (inputs, make())
-    return _FITS[key][1]
+    train, *others = inputs
+    fits = _FITS.setdefault(train, {})
+    key = tuple(id(x) for x in others) + extra
+    if key not in fits:
+        fits[key] = (others, make())
+    return fits[key][1]
 
 
 def fit_additive_family(train: DataFrame, mu: float | None = None) -> dict[int, fx.AdditiveModel]:

@@ -18,7 +18,7 @@ from reelstats.operators.enrich import ENRICHED_COLUMNS, explode_genres, rating_
 from reelstats.operators.enrich import repeated_ratings as repeats_of
 from reelstats.operators.ranking import order_categories, top_n_with_ties
 from reelstats.operators.smoothing import smooth_series
-from reelstats.plans.common import enriched_ratings, parsed_movies, rated, unique_ratings
+from reelstats.plans.common import enriched_ratings, parsed_movies, rated, rated_times, unique_ratings
 from reelstats.session import materialize
 
 # Columns of the correlation matrix: ids, rating, time and the derived year and calendar parts.
@@ -81,7 +81,7 @@ def approx_summary_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct movies and users with ratings."""
-    return prof.distinct_counts(rated(spark, folder))
+    return prof.distinct_counts(rated_times(spark, folder))
 
 
 def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,27 +91,27 @@ def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_mean_sd(spark: SparkSession, folder: str) -> DataFrame:
     """Overall mean rating and its sample standard deviation."""
-    return round_doubles(prof.mean_sd(rated(spark, folder)))
+    return round_doubles(prof.mean_sd(rated_times(spark, folder)))
 
 
 def rating_year_range(spark: SparkSession, folder: str) -> DataFrame:
     """First and last UTC year in which ratings were made."""
-    return prof.year_range(rated(spark, folder))
+    return prof.year_range(rated_times(spark, folder))
 
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each rating value, with the overall mean."""
-    return round_doubles(prof.value_shares(rated(spark, folder), "rating"))
+    return round_doubles(prof.value_shares(rated_times(spark, folder), "rating"))
 
 
 def movies_rated_once(spark: SparkSession, folder: str) -> DataFrame:
     """Number of movies with exactly one rating."""
-    return prof.keys_seen_once(rated(spark, folder), "movie_id")
+    return prof.keys_seen_once(rated_times(spark, folder), "movie_id")
 
 
 def hist_rating_year(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings per UTC year of rating, empty years included."""
-    return prof.histogram(rated(spark, folder), "rating_year")
+    return prof.histogram(rated_times(spark, folder), "rating_year")
 
 
 def hist_movie_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,12 +121,12 @@ def hist_movie_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def hist_movie_id(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings per movie id (ids are sparse, so only ids with ratings)."""
-    return prof.histogram(rated(spark, folder), "movie_id", fill_gaps=False)
+    return prof.histogram(rated_times(spark, folder), "movie_id", fill_gaps=False)
 
 
 def hist_user_id(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings per user id (ids are sparse, so only ids with ratings)."""
-    return prof.histogram(rated(spark, folder), "user_id", fill_gaps=False)
+    return prof.histogram(rated_times(spark, folder), "user_id", fill_gaps=False)
 
 
 def _genres(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +150,7 @@ def genre_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_mean_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Mean rating per week, weeks rounded to the nearest Sunday (UTC)."""
-    weekly = rated(spark, folder).groupBy(nearest_sunday("ts").alias("week"))
+    weekly = rated_times(spark, folder).groupBy(nearest_sunday("ts").alias("week"))
     return round_doubles(weekly.agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating")))
 
 
@@ -160,7 +160,8 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stats(spark: SparkSession, folder: str, key: str) -> DataFrame:
-    return round_doubles(prof.group_stats(rated(spark, folder), key))
+    source = rated if key == "movie_year" else rated_times
+    return round_doubles(prof.group_stats(source(spark, folder), key))
 
 
 def stats_by_movie(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,6 +329,6 @@ def profile_dev_set(spark: SparkSession, folder: str) -> DataFrame:
 def half_star_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Share of half-star ratings per rating year; it shows when the rating scale changed."""
     half = F.count_if(F.col("rating") != F.floor("rating"))
-    return rated(spark, folder).groupBy("rating_year").agg(
+    return rated_times(spark, folder).groupBy("rating_year").agg(
         F.count(F.lit(1)).alias("n"), half.alias("n_half"), (half / F.count(F.lit(1))).alias("share")
     )

@@ -48,10 +48,17 @@ _HOLDOUTS: dict[tuple, DataFrame] = {}
 _WIDE: dict[tuple, DataFrame] = {}
 
 
+def _drop_older(cache: dict[tuple, object], token: tuple) -> None:
+    """Forget what was made from earlier states of the folder; ``token`` begins with session, folder and state."""
+    for old in [t for t in cache if t[:2] == token[:2] and t[2] != token[2]]:
+        del cache[old]
+
+
 def written_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The wide table without null ratings, written once per session and state of the folder."""
     token = (id(spark), folder, folder_state(spark, folder))
     if token not in _WIDE:
+        _drop_older(_WIDE, token)
         _WIDE[token] = materialize(rated(spark, folder), "wide")
     return _WIDE[token]
 
@@ -60,6 +67,7 @@ def holdout_table(spark: SparkSession, folder: str, seed: int = HOLDOUT_SEED) ->
     """Every rated row with split 'dev' or 'validation' and the flag 'drawn', written once per session and state of the folder."""
     token = (id(spark), folder, folder_state(spark, folder), seed)
     if token not in _HOLDOUTS:
+        _drop_older(_HOLDOUTS, token)
         labelled = sp.holdout(written_wide(spark, folder), seed, "return", "validation", "dev")
         _HOLDOUTS[token] = materialize(labelled, "holdout", ["split"])
     return _HOLDOUTS[token]
@@ -72,6 +80,7 @@ def model_splits(
     token = (id(spark), folder, folder_state(spark, folder), holdout_seed, test_seed)
     if token in _SPLITS:
         return _SPLITS[token]
+    _drop_older(_SPLITS, token)
     labelled = holdout_table(spark, folder, holdout_seed)
     dev = labelled.where(F.col("split") == "dev").drop("split", "drawn")
     validation = labelled.where(F.col("split") == "validation").drop("split", "drawn")
