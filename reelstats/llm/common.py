@@ -21,6 +21,18 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % 5 == 0
 
 
+def numbered_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number that no other row has, and the name of that column.
+
+    The rows are written with their numbers, so that a task that runs again finds the same ones.
+    Numbers rise in the order of the input's partitions.
+    """
+    name = "row_number"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return session.materialize(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
+
+
 #: Rows that a function of ``per_batch`` gets at a time, so that long texts fit in memory.
 ROWS_AT_A_TIME = 1000
 
