@@ -122,15 +122,16 @@ def common_words(docs: DataFrame) -> DataFrame:
     return counted.where(F.col("n") >= int(within["n"].min() if len(within) else 1 << 62)).select("word")
 
 
-def encode_bytes(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def encode_bytes(docs: DataFrame, ranks: dict[bytes, int], keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Encode every text by the ranks, and decode the ids again.
 
-    ``docs`` has ``doc_id`` and ``text`` (null counts as empty). Returns one row per input row:
-    ``doc_id``, ``ids`` and ``decoded``, the bytes of the ids' tokens joined. Special tokens are
+    ``docs`` has ``keys`` and ``text`` (null counts as empty). Returns one row per input row:
+    the keys, ``ids`` and ``decoded``, the bytes of the ids' tokens joined. Special tokens are
     ordinary text.
 
     Frequent words are encoded once and known to every task. The rest, which occur a few times
-    each, are encoded by the same fold in their document, so no document is shuffled.
+    each, are encoded by the same fold in their document, so no document is shuffled. The split
+    texts are written first, so that splitting and joining never hold their tables at once.
     """
     literal = rank_map(ranks)
     words = common_words(docs)
@@ -141,7 +142,8 @@ def encode_bytes(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     number = context.broadcast({w: i for i, w in enumerate(packed["word"])})
     table = context.broadcast(([np.array(i.split(","), "<i4").tobytes() for i in packed["ids"]], pieces))
     del packed
-    pattern = regex.compile(SPLIT)
+    pattern, keys = regex.compile(SPLIT), list(keys)
+    kinds = "".join(f"`{k}` {docs.schema[k].dataType.simpleString()}, " for k in keys)
 
     def split(batch: pd.DataFrame) -> pd.DataFrame:
         codes, rare = [], []
@@ -152,7 +154,7 @@ def encode_bytes(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 c if (c := get(w)) is not None else -1 - new.setdefault(w, len(new)) for w in pattern.findall(text or "")
             ], np.int32))
             rare.append(list(new))
-        return pd.DataFrame({"doc_id": batch["doc_id"], "codes": codes, "rare": rare})
+        return batch[keys].assign(codes=codes, rare=rare)
 
     def join(batch: pd.DataFrame) -> pd.DataFrame:
         lists, pieces = table.value
@@ -161,11 +163,12 @@ def encode_bytes(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             new = [np.asarray(r, "<i4").tobytes() for r in rare]
             ids.append(np.frombuffer(b"".join([lists[c] if c >= 0 else new[-1 - c] for c in codes.tolist()]), "<i4"))
             decoded.append(b"".join(map(pieces.__getitem__, ids[-1].tolist())))
-        return pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "decoded": decoded})
+        return batch[keys].assign(ids=ids, decoded=decoded)
 
-    split_docs = per_batch(docs.select("doc_id", "text"), split, "doc_id long, codes array<int>, rare array<string>")
+    split_docs = session.materialize(per_batch(docs.select(*keys, "text"), split, f"{kinds}codes array<int>, rare array<string>"), "split")
+    number.destroy()
     rare_ids = _let(literal, lambda r: F.transform("rare", lambda w: merged_ids(w, r)))
-    return per_batch(split_docs.select("doc_id", "codes", rare_ids.alias("rare_ids")), join, "doc_id long, ids array<int>, decoded binary")
+    return per_batch(split_docs.select(*keys, "codes", rare_ids.alias("rare_ids")), join, f"{kinds}ids array<int>, decoded binary")
 
 
 def encoding_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
