@@ -87,7 +87,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None)
     # Number the documents of each source without gathering a source: count by hash range, then
     # rank within each range.
     parts = max(1, -(-sum(sizes.values()) // ORDERED_ROWS)) * 4
-    spread = docs.select(*columns).withColumn("hashed", F.xxhash64("doc_id", F.lit("mix")))
+    # The row travels as one struct, so that its columns can have any names.
+    spread = docs.select(F.struct(*columns).alias("row"), "doc_id", "source", F.xxhash64("doc_id", F.lit("mix")).alias("hashed"))
     spread = spread.withColumn("range", F.floor((F.col("hashed") / F.lit(2.0**64) + 0.5) * parts))
     ranges = spread.groupBy("source", "range").agg(F.count("*").alias("rows"))
     before = F.sum("rows").over(W.partitionBy("source").orderBy("range")) - F.col("rows")
@@ -97,19 +98,20 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None)
         spread.withColumn("within", within)
         .join(offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r")))
         .withColumn("number", F.col("before") + F.col("within"))
-        .withColumn("block", F.floor(F.col("number") / per_block))
-        .drop("s", "r", "before", "within", "hashed", "range")
+        .select("row", "source", "number", F.floor(F.col("number") / per_block).alias("block"))
     )
     plan_rows = schedule.select(F.col("source").alias("s"), F.col("block").alias("b"), "slot", "start")
     return (
         ranked.join(F.broadcast(plan_rows), F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
-        .withColumn("position", F.col("start") + F.col("number") % per_block)
-        .select(*columns, "block", "slot", "position")
+        .select(*[F.col("row")[c].alias(c) for c in columns], "block", "slot", (F.col("start") + F.col("number") % per_block).alias("position"))
     )
 
 
-def _ordered(docs: DataFrame) -> DataFrame:
-    """All rows with their places, moved so that consecutive files hold consecutive positions."""
+def in_mixed_order(docs: DataFrame) -> DataFrame:
+    """All rows with their places, moved so that consecutive files hold consecutive positions.
+
+    The places depend on ``doc_id`` and ``source`` only.
+    """
     rows = docs.count()
     parts = max(1, min(-(-rows // 2000), 10_000))
     part = F.floor(F.col("position") * parts / max(rows, 1)).cast("int")
@@ -118,9 +120,4 @@ def _ordered(docs: DataFrame) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table in the order of the mix, with the place of every document."""
-    return _ordered(documents(spark, folder))
-
-
-def in_mixed_order(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents in the order of the mix: consecutive files hold consecutive positions."""
-    return _ordered(docs).select(*docs.columns)
+    return in_mixed_order(documents(spark, folder))

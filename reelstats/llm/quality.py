@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats import session
-from reelstats.llm.common import documents, per_batch
+from reelstats.llm.common import documents, numbered_rows, per_batch
 
 MIN_WORDS = 50
 #: A text fails when more than this share of its words lies in repeated 3-word windows.
@@ -189,7 +189,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_verdicts(documents(spark, folder))
 
 
-def passing_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the quality rules keep, with all their columns."""
-    kept = quality_verdicts(docs).where("kept").select("doc_id").distinct()
-    return docs.join(session.broadcast_if_small(session.materialize(kept, "kept")), "doc_id", "left_semi").select(*docs.columns)
+def passing_documents(docs: DataFrame) -> DataFrame:
+    """The rows that the quality rules keep, with all their columns.
+
+    Each row is judged by its own text, also if its ``doc_id`` is null or repeated.
+    """
+    rows, number = numbered_rows(docs)
+    verdicts = quality_verdicts(rows.select(F.col(number).alias("doc_id"), "text", "lang", "source"))
+    kept = session.materialize(verdicts.where("kept").select(F.col("doc_id").alias(number)), "kept")
+    return rows.join(session.broadcast_if_small(kept), number, "left_semi").select(*docs.columns)
