@@ -163,6 +163,17 @@ def test_copies_of_one_document_do_not_hide_a_shared_line(spark):
     assert found == {1000 + i: text for i, text in enumerate(own + copies)}
 
 
+def test_edited_copies_keep_their_own_lines(spark):
+    lines = [some_text(i, 40) for i in range(12)]
+    rows = []
+    for copy in range(12):
+        # Each copy has one line of its own, so two copies share about 70 % of their shingles.
+        changed = [some_text(100 * copy + at + 50, 40) if at == copy else line for at, line in enumerate(lines)]
+        rows.append((1000 + copy, "\n".join(changed), "en", "s", "x"))
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {doc: text for doc, text, *_ in rows}
+
+
 def test_blank_lines_and_shared_blocks_do_not_hide_shared_lines(spark):
     block = "\n".join(some_text(900 + i, 5) for i in range(6))
     own = {1000 + i: f"{some_text(i, 60)}\n\n" for i in range(40)}
