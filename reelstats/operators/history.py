@@ -1,9 +1,8 @@
-"""What was known before each moment: running counts, sums and last values per key.
+"""What was known before each moment: number and sum of the earlier rows of a key.
 
-A window over a key in order of time would put all rows of a hot key into one task. Here the rows are
-first summed up per key and second, and the running totals are taken in two levels: over the days of a
-key, and over the seconds of a day. So a task never sorts more than the seconds of a day, or the
-days of the calendar, whatever share of the rows a key has.
+The rows are moved once, to the windows of their key. A key with very many rows would fill one task;
+so its rows are dealt to spans of time, with a window each, and what the earlier spans hold is added from a small
+table.
 """
 
 from __future__ import annotations
@@ -11,32 +10,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY = 86_400
+#: Length of a span, in seconds, and rows from which a key is dealt to spans.
+SPAN = 30 * 86_400
+MOST_ROWS = 1_000_000
 
 
-def before_each_second(rows: DataFrame, keys: list[str], value: str, ts: str = "ts") -> DataFrame:
-    """Per ``keys`` and second with rows: ``n``, ``total`` and ``last`` of the rows with a lower ``ts``.
+def with_earlier(rows: DataFrame, key: str, value: str, name: str, ts: str = "ts", most_rows: int = MOST_ROWS) -> DataFrame:
+    """``rows`` with ``{name}_n`` and ``{name}_mean``, the number and mean of the ``value`` of the key's rows with a lower ``ts``.
 
-    ``last`` is the value of the latest earlier second, the largest one if it has several. It and ``total`` are
-    null, and ``n`` 0, where nothing is earlier. ``value`` must not be null.
+    The number is 0 and the mean null where nothing is earlier. ``value`` must not be null. ``rows`` are read
+    up to three times, so they should stem from a written table.
     """
-    seconds = rows.groupBy(*keys, ts).agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("total"), F.max(value).alias("last"))
-    seconds = seconds.withColumn("_day", F.floor(F.col(ts) / DAY))
-    days = seconds.groupBy(*keys, "_day").agg(
-        F.sum("n").alias("day_n"), F.sum("total").alias("day_total"), F.max_by("last", ts).alias("day_last")
-    )
-    earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(
-        *keys, "_day", F.sum("day_n").over(earlier_days).alias("days_n"), F.sum("day_total").over(earlier_days).alias("days_total"),
-        F.last("day_last").over(earlier_days).alias("days_last"),
-    )
-    earlier = Window.partitionBy(*keys, "_day").orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
-    within = seconds.select(
-        *keys, ts, "_day", F.sum("n").over(earlier).alias("n"), F.sum("total").over(earlier).alias("total"), F.last("last").over(earlier).alias("last")
-    )
-    zero = F.lit(0)
-    return within.join(days, [*keys, "_day"]).select(
-        *keys, ts, (F.coalesce("n", zero) + F.coalesce("days_n", zero)).alias("n"),
-        F.when(F.col("total").isNull(), F.col("days_total")).otherwise(F.col("total") + F.coalesce("days_total", zero)).alias("total"),
-        F.coalesce("last", "days_last").alias("last"),
-    )
+    # At most one key per ``most_rows`` rows.
+    large = [r[0] for r in rows.groupBy(key).count().where(F.col("count") > most_rows).collect()]
+    is_large = F.col(key).isin(large)
+    spanned = rows.withColumn("_span", F.when(is_large, F.floor(F.col(ts) / SPAN)) if large else F.lit(None).cast("long"))
+    earlier = Window.partitionBy(key, "_span").orderBy(ts).rangeBetween(Window.unboundedPreceding, -1)
+    counted = spanned.withColumns({"_n": F.count(F.lit(1)).over(earlier), "_total": F.sum(value).over(earlier)})
+    n, total = F.col("_n"), F.col("_total")
+    if large:
+        before = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+        sums = spanned.where(is_large).groupBy(key, "_span").agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("total"))
+        spans = sums.select(key, "_span", F.sum("n").over(before).alias("_spans_n"), F.sum("total").over(before).alias("_spans_total"))
+        counted = counted.join(F.broadcast(spans), [key, "_span"], "left")
+        n = n + F.coalesce("_spans_n", F.lit(0))
+        total = F.coalesce("_total", F.lit(0.0)) + F.coalesce("_spans_total", F.lit(0.0))
+    return counted.select(*rows.columns, n.alias(f"{name}_n"), F.when(n > 0, total / n).alias(f"{name}_mean"))

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import bisect
 import datetime as dt
+import random
+from collections import Counter
 
 import pytest
 
 from reelstats.operators import change_log
+from reelstats.operators.history import SPAN, with_earlier
 from reelstats.operators.monthly_summaries import add_summaries, span_summaries
 from reelstats.plans import history
 from reelstats.plans import history_sql as sql
@@ -29,6 +32,24 @@ def test_matches_sql(spark, scale, case):
     assert got == want, diff(got, want)
 
 
+@pytest.mark.parametrize("most_rows", [0, 40, 10_000])
+def test_earlier_rows_of_large_and_small_keys(spark, most_rows):
+    draw = random.Random(3)
+    # Key 1 has most of the rows; many share their second, some lie before 1970.
+    rows = [(draw.choice([1, 1, 1, 1, 2, 3]), draw.randint(-3, 6) * SPAN + draw.randint(0, 4), draw.randint(1, 10) / 2) for _ in range(300)]
+    found = with_earlier(spark.createDataFrame(rows, "k long, ts long, v double"), "k", "v", "k", most_rows=most_rows)
+    wanted = Counter()
+    for k, ts, v in rows:
+        before = [x for key, at, x in rows if key == k and at < ts]
+        wanted[k, ts, v, len(before), round(sum(before) / len(before), 6) if before else None] += 1
+    assert spark_rows(found) == wanted
+
+
+def test_ratings_are_moved_once_per_key(spark):
+    plan = history.rating_with_history(spark, data_folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def _month(ts: int) -> int:
     day = dt.date(1970, 1, 1) + dt.timedelta(days=ts // 86400)
     return day.year * 12 + day.month - 1
