@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from reelstats.streaming.quarantine import quarantine_report, start_quarantine
-from reelstats.streaming.sessions import start_sessions
+from reelstats.streaming.sessions import sessions, start_sessions
 
 
 def _brute_sessions(rows, longest_break):
@@ -45,6 +45,13 @@ def test_streamed_sessions_equal_brute_force(spark, tmp_path):
     assert set(found) == _brute_sessions(wanted, 4)
 
 
+def test_sittings_move_the_ratings_once(spark):
+    ratings = spark.createDataFrame([(1, 5, 0, 2.0), (1, 5, 9, 4.0), (1, 6, 9, 3.0), (1, 7, 30, 1.0)], "user_id long, movie_id long, ts long, rating double")
+    found = sessions(ratings, 10)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {tuple(r) for r in found.collect()} == {(1, 0, 9, 3, 2, 3.0), (1, 30, 30, 1, 1, 1.0)}
+
+
 def test_quarantine_report_after_a_restart(spark, tmp_path):
     files = {"incoming/a/1.dat": ["1::2::3::4", "", "x::2::3::4", "1::2", "1::2::9::4"], "incoming/b/2.dat": ["1::2::3::4"], "incoming/a/0.dat": ["1::2::3::t", "1::-2::3::4"]}
     root, out = tmp_path / "feed", str(tmp_path / "out")
