@@ -60,6 +60,12 @@ def test_stratified_draw_matches_brute_force(small):
     assert got == _expected_draw(pdf, 3)
 
 
+@pytest.mark.parametrize("n_rows", [1, 10**5, 10**8, 10**11])
+def test_draw_counts_rows_in_few_buckets(n_rows):
+    # A task can only sum its rows up if it has far more of them than there are buckets.
+    assert 16 ** sp._bucket_digits(n_rows) <= 4096
+
+
 def test_holdout_rules(small):
     pdf, df = small
     drawn = _expected_draw(pdf, 5)
