@@ -12,10 +12,12 @@ from reelstats.operators.backfit import PredictorModel, fit_predictors
 from reelstats.operators.factors import fit_factors
 from reelstats.operators.ranking import numbered
 from reelstats.operators.recommend import item_list, top_unseen
+from reelstats.operators import similar
 from reelstats.operators.similar import similar_items
 from reelstats.plans import backtest, factors, feed_checks, joint_model, recommendations
 from reelstats.plans import prediction_sql as sql
 from reelstats.plans import reference_sql as feed_sql
+from reelstats.session import materialize
 from support import data_folder, diff, duck, duck_rows, spark_rows
 
 CASES = {
@@ -101,7 +103,7 @@ def test_factor_predictions_of_new_ratings(spark, scale):
 
 
 def test_similar_items_in_small_blocks(spark):
-    """Made-up values, in blocks of 4 items and several tasks per pair of blocks."""
+    """Made-up values, in several blocks of at most 4 items."""
     draw = random.Random(7)
     values = {(u, i): draw.uniform(-2, 2) for u in range(30) for i in range(100, 111) if draw.random() < 0.6}
     rows = spark.createDataFrame([(u, i, v) for (u, i), v in values.items()], "user_id long, movie_id long, value double")
@@ -118,6 +120,21 @@ def test_similar_items_in_small_blocks(spark):
                 assert (i, j) not in found
 
 
+def test_only_best_matches_leave_a_pair_of_blocks(spark, monkeypatch):
+    """Made-up values: one user rated all 60 items, which makes 1,770 pairs; two matches per item and block are handed on."""
+    written = {}
+
+    def count(df, name, *args, **kwargs):
+        written[name] = materialize(df, name, *args, **kwargs)
+        return written[name]
+
+    monkeypatch.setattr(similar, "materialize", count)
+    rows = spark.createDataFrame([(1, i, 1.0 + i % 3) for i in range(60)], "user_id long, movie_id long, value double")
+    found = sorted((r["movie_id"], r["rank"], r["similar_id"]) for r in similar_items(rows, 2, 1.0, block_items=20).collect())
+    assert found == [(i, rank, j) for i in range(60) for rank, j in enumerate([j for j in range(3) if j != i][:2], 1)]
+    assert written["matches"].count() == 60 * 2 * 3
+
+
 def test_all_predictors_beat_the_final_model(spark, tmp_path):
     folder, path = data_folder("odd"), str(tmp_path / "model")
     found = joint_model.all_predictor_model(spark, folder, path).collect()
