@@ -8,10 +8,12 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from reelstats.operators import effects as fx
 from reelstats.operators import regression as rg
 from reelstats.operators import splits as sp
+from reelstats.session import OPEN_FILES, materialize
 
 
 def _ratings(n_users=60, n_movies=25, seed=7):
@@ -146,3 +148,12 @@ def test_local_fit_matches_brute_force(spark, small):
     got = {r.point: r.fit for r in rg.local_fit(points, at, 0.5, 1).collect()}
     for i, x0 in enumerate(at):
         assert got[i] == pytest.approx(_loess_at(sub.movie_id.values.astype(float), sub.rating.values, x0, 0.5, 1))
+
+
+def test_tables_written_by_value(spark, tmp_path):
+    """All rows are written, and the session's setting stays as it was."""
+    df = spark.range(0, 1000, 1, 1).withColumn("side", F.when(F.col("id") % 10 == 0, "b").otherwise("a"))
+    before = spark.conf.get(OPEN_FILES, None)
+    materialize(df, "sides", ["side"], str(tmp_path / "t"))
+    assert spark.conf.get(OPEN_FILES, None) == before
+    assert {r["side"]: r["count"] for r in spark.read.parquet(str(tmp_path / "t")).groupBy("side").count().collect()} == {"a": 900, "b": 100}
