@@ -150,6 +150,21 @@ def test_local_fit_matches_brute_force(spark, small):
         assert got[i] == pytest.approx(_loess_at(sub.movie_id.values.astype(float), sub.rating.values, x0, 0.5, 1))
 
 
+def test_drawn_rows_are_labelled_where_they_are(spark):
+    """Made-up ratings: each movie but one has many; the rows are not moved to find the users and movies left without a kept row."""
+    rows = [(u, m, 3.0, 100 * u + m) for u in range(20) for m in range(10)] + [(5, 77, 3.0, 1)]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long")
+    labelled = sp.holdout(df, 5, "drop", "test", "train", keep_dropped=True)
+    assert "hashpartitioning" not in labelled._jdf.queryExecution().executedPlan().toString()
+    found = labelled.collect()
+    kept = [r for r in found if not r["drawn"]]
+    users, movies = {r["user_id"] for r in kept}, {r["movie_id"] for r in kept}
+    assert len(found) == len(rows) and len(found) - len(kept) == 21
+    for r in found:
+        known = r["user_id"] in users and r["movie_id"] in movies
+        assert r["split"] == ("train" if not r["drawn"] else "test" if known else None)
+
+
 def test_tables_written_by_value(spark, tmp_path):
     """All rows are written, and the session's setting stays as it was."""
     df = spark.range(0, 1000, 1, 1).withColumn("side", F.when(F.col("id") % 10 == 0, "b").otherwise("a"))
