@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from reelstats import session
+from reelstats.operators.enrich import enrich
 from reelstats.sources.feed import parse_feed_lines, valid_feed_rows
 
 
@@ -9,3 +11,12 @@ def test_a_feed_line_is_split_once(spark):
     lines = spark.createDataFrame([("f", 1, "1::2::3.5::4")], "file string, line_no long, line string")
     plan = valid_feed_rows(parse_feed_lines(lines))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1
+
+
+def test_a_catalogue_of_100_mb_does_not_move_the_ratings(spark, monkeypatch):
+    monkeypatch.setattr(session, "estimated_bytes", lambda df, rows: 100 * 2**20)
+    ratings = spark.createDataFrame([(1, 2, 3.0, 4)], "user_id long, movie_id long, rating double, ts long")
+    movies = spark.createDataFrame([(2, "A (1990)", "Drama")], "movie_id long, title string, genres string")
+    wide = enrich(ratings, movies)
+    assert "strategy=broadcast" in wide._jdf.queryExecution().analyzed().toString()
+    assert wide.first()["movie_year"] == 1990
